@@ -12,9 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from schoolpulse.plans import consistency as cons
 from schoolpulse.plans import lookup as lookup_plan
+from schoolpulse.plans import master as master_plan
 from schoolpulse.plans import measurements as meas
+from schoolpulse.plans import pings as pings_plan
 from schoolpulse.plans import quality
+from schoolpulse.session import storage_root
+from schoolpulse.sources import sinks
 from schoolpulse.sources.tables import SourceTables
 
 DEFAULT_AS_OF = "2025-07-01"
@@ -81,3 +86,120 @@ def failure_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def measurement_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return quality.measurement_match_rate(i.app(), i.mlab())
+
+
+# --- master and versions ----------------------------------------------------
+
+def country_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest master version per country, stored once (write if absent) and read back."""
+    result = master_plan.country_versions(SourceTables(spark, source_dir).table_commits())
+    path = sinks.run_folder(storage_root(spark), "country_versions")
+    return sinks.write_if_absent(result, path).select(*master_plan.VERSION_COLUMNS)
+
+
+def school_master_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """School dimension, written once for reuse by later jobs."""
+    t = SourceTables(spark, source_dir)
+    dim = master_plan.school_master_build(t.school_master(), t.countries(),
+                                          master_plan.country_versions(t.table_commits()))
+    path = sinks.run_folder(storage_root(spark), "school_master")
+    return sinks.write_if_absent(dim, path).select(*master_plan.MASTER_COLUMNS)
+
+
+# --- pings --------------------------------------------------------------------
+
+def ping_hourly(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return pings_plan.ping_hourly(i.t.pings(), i.lookup(), as_of)
+
+
+def ping_daily(spark: SparkSession, source_dir: str, start: str = "2025-05-01",
+               as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    daily_lookup = lookup_plan.school_lookup(i.t.schools(), i.t.countries(), i.t.country_zones(),
+                                             live_only=False, zone_by_name=False)
+    return pings_plan.ping_daily(i.t.pings(), i.app(), daily_lookup, start, as_of)
+
+
+def country_daily_uptime(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return pings_plan.country_daily_uptime(i.t.pings(), i.lookup())
+
+
+def hourly_uptime_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return pings_plan.hourly_uptime_profile(i.t.pings(), i.lookup())
+
+
+def ping_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return pings_plan.ping_error_summary(i.t.pings(), i.lookup())
+
+
+def approx_daily_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return pings_plan.approx_daily_devices(i.t.pings(), i.lookup())
+
+
+def ping_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pings_plan.ping_arrival_lag(SourceTables(spark, source_dir).pings())
+
+
+def first_seen_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return pings_plan.first_seen_counts(i.app(), i.t.pings(), i.lookup())
+
+
+def since_first_ping(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return pings_plan.since_first_ping(i.app(), i.t.pings())
+
+
+# --- consistency --------------------------------------------------------------
+
+def consistency_history(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Backfill of the weekly score table, created fresh (fails if the table exists)."""
+    hist = cons.consistency_history(Inputs(spark, source_dir).app(), as_of)
+    path = sinks.run_folder(storage_root(spark), "consistency_history")
+    return sinks.write_new(hist, path, ["snapshot_date"]).select(*cons.HISTORY_COLUMNS)
+
+
+def consistency_history_frame(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return cons.consistency_history(Inputs(spark, source_dir).app(), as_of)
+
+
+def rolling_window_assignment(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return cons.rolling_window_assignment(Inputs(spark, source_dir).app(), as_of)
+
+
+def weekday_denominator(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return cons.weekday_denominator(Inputs(spark, source_dir).app(), as_of)
+
+
+def daily_test_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cons.daily_test_quality(Inputs(spark, source_dir).app())
+
+
+def school_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cons.school_activity_span(Inputs(spark, source_dir).app())
+
+
+def country_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cons.country_leaderboard(consistency_history_frame(spark, source_dir))
+
+
+def deterioration_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cons.deterioration_alerts(consistency_history_frame(spark, source_dir))
+
+
+def biggest_movers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cons.biggest_movers(consistency_history_frame(spark, source_dir))
+
+
+def consistency_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cons.consistency_band_distribution(consistency_history_frame(spark, source_dir))
+
+
+def consistency_full_report(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return cons.consistency_full_report(i.app(), i.t.school_master(), as_of)
