@@ -13,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolpulse.plans import consistency as cons
+from schoolpulse.plans import devices as dev
 from schoolpulse.plans import lookup as lookup_plan
+from schoolpulse.plans import mapreg
 from schoolpulse.plans import master as master_plan
 from schoolpulse.plans import measurements as meas
 from schoolpulse.plans import pings as pings_plan
+from schoolpulse.plans import qos as qos_plan
 from schoolpulse.plans import quality
+from schoolpulse.plans import summaries as summ
 from schoolpulse.session import storage_root
 from schoolpulse.sources import sinks
 from schoolpulse.sources.tables import SourceTables
@@ -203,3 +207,201 @@ def consistency_band_distribution(spark: SparkSession, source_dir: str) -> DataF
 def consistency_full_report(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     i = Inputs(spark, source_dir)
     return cons.consistency_full_report(i.app(), i.t.school_master(), as_of)
+
+
+# --- provider feeds -------------------------------------------------------------
+
+def provider_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qos_plan.provider_coverage(SourceTables(spark, source_dir).qos_daily())
+
+
+def qos_school_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qos_plan.qos_school_daily_rollup(SourceTables(spark, source_dir).qos_daily())
+
+
+def qos_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qos_plan.qos_activity_span(SourceTables(spark, source_dir).qos_daily())
+
+
+def qos_speed_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
+    rollup = qos_plan.qos_school_daily_rollup(SourceTables(spark, source_dir).qos_daily())
+    return qos_plan.qos_speed_dispersion(rollup)
+
+
+def router_daily_speeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qos_plan.router_daily_speeds(SourceTables(spark, source_dir).router_samples())
+
+
+def benchmark_compliance_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return qos_plan.benchmark_compliance_by_country(t.qos_daily(), t.school_master())
+
+
+def source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return qos_plan.source_reconciliation(i.app(), i.t.qos_daily())
+
+
+def qos_vs_app_speed_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return qos_plan.qos_vs_app_speed_gap(i.t.qos_daily(), i.app())
+
+
+def bra_registered(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return qos_plan.feed_registered(t.school_master(), t.qos_daily(), "BRA", as_of)
+
+
+def bra_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return qos_plan.feed_daily_benchmark(t.school_master(), t.qos_daily(), "BRA")
+
+
+def bra_benchmark_wow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qos_plan.weekly_benchmark_changes(bra_daily(spark, source_dir))
+
+
+def enrolment_band_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qos_plan.enrolment_band_status(bra_daily(spark, source_dir))
+
+
+def mng_registered(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    registered = dev.registered_schools(i.t.school_master(), i.fact(), i.t.registrations(), as_of)
+    return qos_plan.router_vs_app_registered(i.t.router_samples(), registered, i.t.school_master(),
+                                             "MNG", as_of)
+
+
+def mng_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return qos_plan.router_vs_app_daily(i.t.qos_daily(), i.app(), "MNG")
+
+
+# --- map registry ---------------------------------------------------------------
+
+def realtime_connectivity(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return mapreg.realtime_connectivity(SourceTables(spark, source_dir).map_schools(), as_of)
+
+
+def registered_by_cutoff(spark: SparkSession, source_dir: str,
+                         cutoff: str = "2025-06-29 00:00:00") -> DataFrame:
+    return mapreg.registered_by_cutoff(SourceTables(spark, source_dir).map_schools(), cutoff)
+
+
+def latest_weekly_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return mapreg.latest_weekly_status(t.map_schools(), t.weekly_status())
+
+
+def connectivity_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return mapreg.connectivity_shares(t.map_schools(), t.countries())
+
+
+def weekly_connectivity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return mapreg.weekly_connectivity_trend(t.map_schools(), t.weekly_status(), t.countries())
+
+
+def funnel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    t = i.t
+    return mapreg.funnel_summary(t.map_schools(), t.weekly_status(), t.countries(), t.registrations(),
+                                 t.school_master(), i.app(), i.mlab(), t.qos_daily())
+
+
+# --- devices and versions ---------------------------------------------------------
+
+def parse_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return dev.parse_version(t.speed_tests(), t.registrations())
+
+
+def highest_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dev.highest_version(SourceTables(spark, source_dir).speed_tests())
+
+
+def version_upgrades(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dev.version_upgrades(SourceTables(spark, source_dir).speed_tests())
+
+
+def appversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return dev.appversion_funnel(i.app(), i.t.registrations())
+
+
+def registered_schools(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return dev.registered_schools(i.t.school_master(), i.fact(), i.t.registrations(), as_of)
+
+
+def registered_devices(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return dev.registered_devices(i.fact(), i.t.registrations(), as_of)
+
+
+def registration_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dev.registration_duplicates(SourceTables(spark, source_dir).registrations())
+
+
+def install_status_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dev.install_status_by_country(registered_schools(spark, source_dir))
+
+
+def silent_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return dev.silent_devices(t.registrations(), t.speed_tests(), t.pings())
+
+
+def device_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dev.device_activity_span(SourceTables(spark, source_dir).speed_tests())
+
+
+def app_version_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dev.app_version_adoption(Inputs(spark, source_dir).app())
+
+
+def top_providers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dev.top_providers(Inputs(spark, source_dir).fact())
+
+
+def top_providers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dev.top_providers_approx(Inputs(spark, source_dir).fact())
+
+
+# --- summaries ---------------------------------------------------------------------
+
+def school_daily_speeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summ.school_daily_speeds(Inputs(spark, source_dir).fact())
+
+
+def isp_speed_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summ.isp_speed_summary(Inputs(spark, source_dir).fact())
+
+
+def school_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summ.school_hour_profile(Inputs(spark, source_dir).app())
+
+
+def wifi_signal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return summ.wifi_signal_summary(i.app(), meas.payload_fields(i.t.speed_tests(), include_model=True))
+
+
+def server_city_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return summ.server_city_summary(Inputs(spark, source_dir).fact())
+
+
+def school_scorecard(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    t = i.t
+    app = i.app()
+    registered = dev.registered_schools(t.school_master(), i.fact(), t.registrations(), as_of) \
+        .select("school_id_global", "is_registered", "install_status", "days_since_last", "num_tests")
+    return summ.school_scorecard(
+        t.school_master(),
+        summ.latest_consistency(cons.consistency_history(app, as_of)),
+        summ.school_ping_uptime(t.pings()),
+        summ.latest_feed_status(t.qos_daily(), t.school_master()),
+        registered,
+        summ.monitored_schools(t.map_schools()))

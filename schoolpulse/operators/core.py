@@ -88,9 +88,9 @@ def top_k_map(df: DataFrame, keys: Sequence[str], value_col: str, k: int = 5,
     w = Window.partitionBy(*keys).orderBy(F.col("_n").desc(), F.col(value_col).asc())
     ranked = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     return (ranked.groupBy(*keys)
-                  .agg(F.map_from_entries(F.array_sort(F.collect_list(
-                        F.struct(F.col("_r"), F.col(value_col), F.col("_n"))))
-                        .transform(lambda e: F.struct(e[value_col], e["_n"]))).alias("top"),
+                  .agg(F.map_from_entries(F.transform(
+                        F.array_sort(F.collect_list(F.struct(F.col("_r"), F.col(value_col), F.col("_n")))),
+                        lambda e: F.struct(e[value_col], e["_n"]))).alias("top"),
                        F.max(F.when(F.col("_r") == 1, F.col(value_col))).alias("first"),
                        F.max(F.when(F.col("_r") == 2, F.col(value_col))).alias("second")))
 
