@@ -10,10 +10,15 @@ reports are defined with; pass your own to rebuild a report for another day.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from schoolpulse.functions import timefns
+
 from schoolpulse.plans import consistency as cons
 from schoolpulse.plans import devices as dev
+from schoolpulse.plans import ingest
 from schoolpulse.plans import lookup as lookup_plan
 from schoolpulse.plans import mapreg
 from schoolpulse.plans import master as master_plan
@@ -25,6 +30,8 @@ from schoolpulse.plans import summaries as summ
 from schoolpulse.session import storage_root
 from schoolpulse.sources import sinks
 from schoolpulse.sources.tables import SourceTables
+from schoolpulse.streaming import ping_hourly as ping_stream
+from schoolpulse.streaming import valid_tests as valid_stream
 
 DEFAULT_AS_OF = "2025-07-01"
 
@@ -405,3 +412,56 @@ def school_scorecard(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_
         summ.latest_feed_status(t.qos_daily(), t.school_master()),
         registered,
         summ.monitored_schools(t.map_schools()))
+
+
+# --- stored tables: loading, merging, refreshing -------------------------------------
+
+def ingest_speed_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, date-partitioned test table plus a quarantine of unusable rows."""
+    folder = sinks.run_folder(storage_root(spark), "speed_tests")
+    return ingest.ingest_speed_tests(SourceTables(spark, source_dir).speed_tests(),
+                                     f"{folder}/clean", f"{folder}/quarantine")
+
+
+def ingest_pings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ping table partitioned by event date, built by upsert on id."""
+    folder = sinks.run_folder(storage_root(spark), "pings")
+    return ingest.ingest_pings(SourceTables(spark, source_dir).pings(), folder)
+
+
+def upsert_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current device table merged from the registrations."""
+    folder = sinks.run_folder(storage_root(spark), "devices")
+    return ingest.upsert_registrations(SourceTables(spark, source_dir).registrations(), folder)
+
+
+def refresh_measurement_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored measurement fact refreshed with the tests in `source_dir`."""
+    i = Inputs(spark, source_dir)
+    folder = sinks.run_folder(storage_root(spark), "measurement_data")
+    stored = ingest.refresh_measurement_data(i.t.speed_tests(), i.lookup(), i.t.school_master(), folder)
+    return stored.select("id", "school_id_global", "date", "created_at", "download_mbps", "source_type")
+
+
+def consistency_append(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Seed a history store with every snapshot before the last Monday, then append that Monday."""
+    app = Inputs(spark, source_dir).app()
+    last = timefns.as_date(as_of) - _dt.timedelta(days=timefns.as_date(as_of).weekday())
+    folder = sinks.run_folder(storage_root(spark), "consistency_history")
+    seed = cons.backfill_with_previous(app, (last - _dt.timedelta(days=7)).isoformat())
+    sinks.write_new(seed, folder, ["snapshot_date"])
+    return cons.consistency_append(app, folder, last.isoformat())
+
+
+# --- streaming -------------------------------------------------------------------------
+
+def stream_valid_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = sinks.run_folder(storage_root(spark), "stream_valid_tests")
+    return valid_stream.run_valid_tests_stream(spark, source_dir, f"{folder}/table", f"{folder}/checkpoint")
+
+
+def stream_ping_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = sinks.run_folder(storage_root(spark), "stream_ping_hourly")
+    lookup = Inputs(spark, source_dir).lookup()
+    return ping_stream.run_ping_hourly_stream(spark, source_dir, lookup, f"{folder}/slices",
+                                              f"{folder}/checkpoint")

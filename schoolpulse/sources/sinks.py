@@ -39,9 +39,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The `rebalance` hint lets adaptive execution split a heavy output
+    partition over several tasks and merge light ones, so each date gets a
+    few well-sized files instead of one file per task and date.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_if_absent(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create the table unless one exists; return the stored table."""
-    writer = df.write.mode("ignore")
+    writer = _balanced(df, partition_by).write.mode("ignore")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -50,7 +60,7 @@ def write_if_absent(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create the table; fail if it already exists."""
-    writer = df.write.mode("errorifexists")
+    writer = _balanced(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -59,7 +69,7 @@ def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions that `df` has rows for; others stay untouched."""
-    (df.write.mode("overwrite")
+    (_balanced(df, partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
