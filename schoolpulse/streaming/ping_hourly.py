@@ -84,13 +84,18 @@ def hourly_from_slices(slices: DataFrame, school_hours: tuple[int, int] = (8, 20
 
 
 def run_ping_hourly_stream(spark: SparkSession, source_dir: str, lookup: DataFrame, table_path: str,
-                           checkpoint_path: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                           checkpoint_path: str, lateness: str = DEFAULT_LATENESS,
+                           file_name: str = "pings.parquet") -> DataFrame:
     """Process all available pings, then stop; returns the hourly report from the stored slices."""
-    query = (slice_counts(read_ping_stream(spark, source_dir), lookup, lateness)
+    query = (slice_counts(read_ping_stream(spark, source_dir, file_name), lookup, lateness)
              .writeStream.outputMode("update")
              .foreachBatch(_upsert_slices(table_path))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    if not sinks.table_exists(spark, table_path):
+        empty = "slice_start timestamp, school_id_global string, device_id string, timezone string, " \
+                "n bigint, connected bigint, latency_sum double, latency_n bigint"
+        return hourly_from_slices(spark.createDataFrame([], empty))
     return hourly_from_slices(sinks.read_table(spark, table_path))
