@@ -77,12 +77,21 @@ def manual_engagement(manual_tests: str | Column) -> Column:
              .when(m >= 1, F.lit("Low")).otherwise(F.lit("None")))
 
 
+def _exact(x: str | Column) -> Column:
+    return c(x).cast("decimal(38,10)")
+
+
 def pct(part: str | Column, whole: str | Column, places: int = 2) -> Column:
-    """round(part x 100 / whole, places); NULL when whole is 0 or NULL."""
-    return F.round(F.try_divide(c(part) * F.lit(100.0), c(whole)), places)
+    """round(part x 100 / whole, places), halves away from zero; NULL when whole is 0 or NULL.
+
+    The division runs in DECIMAL, so a share that is exactly a half at the
+    rounding digit rounds up instead of depending on binary floating point.
+    """
+    w = _exact(whole)
+    return F.round(F.try_divide(_exact(part) * F.lit(100), F.when(w != 0, w)), places).cast("double")
 
 
 def ratio(num: str | Column, den: str | Column, places: int) -> Column:
-    """round(num / den, places); NULL when den is 0 or NULL."""
-    d = c(den)
-    return F.round(F.try_divide(c(num), F.when(d != 0, d)), places)
+    """round(num / den, places) in DECIMAL; NULL when den is 0 or NULL."""
+    d = _exact(den)
+    return F.round(F.try_divide(_exact(num), F.when(d != 0, d)), places).cast("double")

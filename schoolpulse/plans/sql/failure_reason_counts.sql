@@ -1,0 +1,5 @@
+WITH c AS ({{_valid_test_checker}})
+SELECT source, reasons, count(*) AS tests,
+       CAST(round(CAST(count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY source) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS share_pct
+FROM c WHERE test_status = 'fail'
+GROUP BY source, reasons

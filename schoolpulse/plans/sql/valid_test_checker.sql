@@ -1,53 +1 @@
-WITH t AS (
-  SELECT id, source, CASE WHEN json_valid(results) THEN CAST(results AS JSON) END AS r
-  FROM speed_tests WHERE source IN ('DesktopApp', 'MLab')
-  QUALIFY row_number() OVER (PARTITION BY id) = 1
-), dirs AS (
-  SELECT id, source,
-    coalesce(CASE WHEN json_type(r, '$."NDTResult.S2C"') = 'OBJECT' THEN json_extract(r, '$."NDTResult.S2C"') END,
-             CASE WHEN json_type(r, '$.NDTResult.S2C') = 'OBJECT' THEN json_extract(r, '$.NDTResult.S2C') END) AS dl,
-    coalesce(CASE WHEN json_type(r, '$."NDTResult.C2S"') = 'OBJECT' THEN json_extract(r, '$."NDTResult.C2S"') END,
-             CASE WHEN json_type(r, '$.NDTResult.C2S') = 'OBJECT' THEN json_extract(r, '$.NDTResult.C2S') END) AS ul
-  FROM t
-), f AS (
-  SELECT id, source,
-    coalesce(json_type(dl, '$.LastServerMeasurement'), 'NULL') <> 'OBJECT' AS dl_incomplete,
-    coalesce(TRY_CAST(json_extract_string(dl, '$.LastServerMeasurement.TCPInfo.BytesAcked') AS BIGINT) < 8192, false) AS dl_insufficient,
-    coalesce(TRY_CAST(json_extract_string(dl, '$.LastClientMeasurement.ElapsedTime') AS DOUBLE) < 9, false) AS dl_short,
-    coalesce(TRY_CAST(json_extract_string(dl, '$.LastClientMeasurement.ElapsedTime') AS DOUBLE) > 60, false) AS dl_long,
-    coalesce(json_type(ul, '$.LastServerMeasurement'), 'NULL') <> 'OBJECT' AS ul_incomplete,
-    coalesce(TRY_CAST(json_extract_string(ul, '$.LastServerMeasurement.TCPInfo.BytesAcked') AS BIGINT) < 8192, false) AS ul_insufficient,
-    coalesce(TRY_CAST(json_extract_string(ul, '$.LastClientMeasurement.ElapsedTime') AS DOUBLE) < 9, false) AS ul_short,
-    coalesce(TRY_CAST(json_extract_string(ul, '$.LastClientMeasurement.ElapsedTime') AS DOUBLE) > 60, false) AS ul_long
-  FROM dirs
-)
-SELECT id, source, dl_incomplete, dl_insufficient, dl_short, dl_long,
-       ul_incomplete, ul_insufficient, ul_short, ul_long,
-       CASE WHEN dl_incomplete OR dl_insufficient OR dl_short OR dl_long THEN 'fail' ELSE 'pass' END AS dl_status,
-       CASE WHEN ul_incomplete OR ul_insufficient OR ul_short OR ul_long THEN 'fail' ELSE 'pass' END AS ul_status,
-       CASE WHEN dl_incomplete OR dl_insufficient OR dl_short OR dl_long
-              OR ul_incomplete OR ul_insufficient OR ul_short OR ul_long THEN 'fail' ELSE 'pass' END AS test_status,
-       nullif(concat_ws(', ',
-         CASE WHEN dl_incomplete THEN 'test incomplete' END,
-         CASE WHEN dl_insufficient THEN 'insufficient data (<8192 bytes)' END,
-         CASE WHEN dl_short THEN 'test too short (<9s)' END,
-         CASE WHEN dl_long THEN 'test too long (>60s)' END), '') AS dl_reasons,
-       nullif(concat_ws(', ',
-         CASE WHEN ul_incomplete THEN 'test incomplete' END,
-         CASE WHEN ul_insufficient THEN 'insufficient data (<8192 bytes)' END,
-         CASE WHEN ul_short THEN 'test too short (<9s)' END,
-         CASE WHEN ul_long THEN 'test too long (>60s)' END), '') AS ul_reasons,
-       nullif(concat_ws(', ',
-         CASE WHEN dl_incomplete AND ul_incomplete THEN 'test incomplete (download & upload)'
-              WHEN dl_incomplete THEN 'test incomplete (download)'
-              WHEN ul_incomplete THEN 'test incomplete (upload)' END,
-         CASE WHEN dl_insufficient AND ul_insufficient THEN 'insufficient data (download & upload)'
-              WHEN dl_insufficient THEN 'insufficient data (download)'
-              WHEN ul_insufficient THEN 'insufficient data (upload)' END,
-         CASE WHEN dl_short AND ul_short THEN 'test too short (download & upload)'
-              WHEN dl_short THEN 'test too short (download)'
-              WHEN ul_short THEN 'test too short (upload)' END,
-         CASE WHEN dl_long AND ul_long THEN 'test too long (download & upload)'
-              WHEN dl_long THEN 'test too long (download)'
-              WHEN ul_long THEN 'test too long (upload)' END), '') AS reasons
-FROM f
+{{_valid_test_checker}}
