@@ -1,0 +1,12 @@
+WITH school_lookup AS ({{_school_lookup}}),
+app AS ({{_app_measurements}}),
+mlab AS ({{_mlab_measurements}}),
+fact AS ({{_measurement_data}}),
+chk AS ({{_valid_test_checker}})
+SELECT f.iso3_code, f.source_type, count(DISTINCT f.id) AS tests,
+       count(DISTINCT f.id) FILTER (WHERE c.test_status = 'pass') AS valid,
+       count(DISTINCT f.id) - count(DISTINCT f.id) FILTER (WHERE c.test_status = 'pass') AS invalid,
+       CAST(round(CAST(count(DISTINCT f.id) FILTER (WHERE c.test_status = 'pass') * 100.0 / count(DISTINCT f.id)
+                       AS DECIMAL(38, 9)), 2) AS DOUBLE) AS pct_valid
+FROM fact f LEFT JOIN chk c ON c.id = f.id
+GROUP BY f.iso3_code, f.source_type
