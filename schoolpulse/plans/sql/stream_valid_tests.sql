@@ -1,0 +1,2 @@
+SELECT id, source, dl_status, ul_status, test_status, dl_reasons, ul_reasons, reasons
+FROM ({{_valid_test_checker}})
