@@ -14,11 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimensions keyed by country are bounded by the number of countries in the
-# world, so they are always safe to broadcast.
-MAX_COUNTRY_ROWS = 1000
-
-
 def distinct_by_id(df: DataFrame, key: str | Sequence[str] = "id") -> DataFrame:
     """Keep one row per key where rows sharing the key are exact copies."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -42,23 +37,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return df.groupBy(*keys).agg(picked).select(*keys, "_pick.*")
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                     columns: Sequence[str]) -> DataFrame:
-    order_key = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    picked = F.min_by(F.struct(*[F.col(x) for x in columns]), order_key).alias("_pick")
-    return df.groupBy(*keys).agg(picked).select(*keys, "_pick.*")
-
-
-def activity_span(df: DataFrame, keys: Sequence[str], date_col: str,
-                  prefix: str = "") -> DataFrame:
-    """First and last date, distinct active dates and the one-shot flag per key."""
-    return (df.groupBy(*keys)
-              .agg(F.min(date_col).alias(f"{prefix}first_date"),
-                   F.max(date_col).alias(f"{prefix}last_date"),
-                   F.count_distinct(date_col).alias(f"{prefix}active_days"))
-              .withColumn("is_one_shot", F.col(f"{prefix}active_days") == 1))
-
-
 def reconcile_sources(left: DataFrame, right: DataFrame, keys: Sequence[str],
                       labels: tuple[str, str, str] = ("both", "left", "right"),
                       label_col: str = "source") -> DataFrame:
@@ -73,33 +51,29 @@ def reconcile_sources(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.withColumn(label_col, label).drop(lmark, rmark)
 
 
-def top_k_map(df: DataFrame, keys: Sequence[str], value_col: str, k: int = 5,
-              weight_col: str | None = None) -> DataFrame:
-    """Exact top-k most frequent non-NULL values per key, as a value -> count map.
+def top_k_maps(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], k: int = 5) -> DataFrame:
+    """Exact top-k frequency maps for several columns at once, one row per key.
 
-    Counting is a (keys, value) aggregation; the ranking window then runs over
-    at most the number of distinct values per key, never over raw rows.  Ties
-    at the cut are broken by value ascending.  Also returns the values ranked
-    first and second.
+    The columns are stacked into (key, column, value) rows, so one counting
+    aggregation, one ranking window (over distinct values only) and one final
+    aggregation serve all of them.  Every key present in `df` gets a row, with
+    an empty map where a column has no non-NULL value.  Output columns are
+    `<column>_top`, plus `<first column>_first` and `<first column>_second`.
     """
-    counts = (df.where(F.col(value_col).isNotNull())
-                .groupBy(*keys, value_col)
-                .agg((F.sum(weight_col) if weight_col else F.count(F.lit(1))).cast("bigint").alias("_n")))
-    w = Window.partitionBy(*keys).orderBy(F.col("_n").desc(), F.col(value_col).asc())
-    ranked = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    return (ranked.groupBy(*keys)
-                  .agg(F.map_from_entries(F.transform(
-                        F.array_sort(F.collect_list(F.struct(F.col("_r"), F.col(value_col), F.col("_n")))),
-                        lambda e: F.struct(e[value_col], e["_n"]))).alias("top"),
-                       F.max(F.when(F.col("_r") == 1, F.col(value_col))).alias("first"),
-                       F.max(F.when(F.col("_r") == 2, F.col(value_col))).alias("second")))
-
-
-def with_prev(df: DataFrame, partition: Sequence[str], order: str, cols: Sequence[str],
-              prefix: str = "prev_") -> DataFrame:
-    """Previous existing row's values per partition (gaps allowed)."""
-    w = Window.partitionBy(*partition).orderBy(order)
-    out = df
-    for c_ in cols:
-        out = out.withColumn(f"{prefix}{c_}", F.lag(c_).over(w))
-    return out
+    entries = F.array(*[F.struct(F.lit(c).alias("_kind"), F.col(c).cast("string").alias("_v"))
+                        for c in value_cols])
+    stacked = df.select(*keys, F.explode(entries).alias("_e")).select(*keys, "_e._kind", "_e._v")
+    counts = stacked.groupBy(*keys, "_kind", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys, "_kind").orderBy(F.col("_v").isNull(), F.col("_n").desc(), F.col("_v").asc())
+    ranked = counts.withColumn("_r", F.row_number().over(w)).where((F.col("_r") <= k) | F.col("_v").isNull())
+    kept = F.col("_v").isNotNull()
+    aggs = []
+    for c in value_cols:
+        mine = kept & (F.col("_kind") == c)
+        entry_list = F.array_sort(F.collect_list(F.when(mine, F.struct("_r", "_v", "_n"))))
+        aggs.append(F.map_from_entries(F.transform(entry_list, lambda e: F.struct(e["_v"], e["_n"])))
+                     .alias(f"{c}_top"))
+    first = value_cols[0]
+    aggs.append(F.max(F.when(kept & (F.col("_kind") == first) & (F.col("_r") == 1), F.col("_v"))).alias(f"{first}_first"))
+    aggs.append(F.max(F.when(kept & (F.col("_kind") == first) & (F.col("_r") == 2), F.col("_v"))).alias(f"{first}_second"))
+    return ranked.groupBy(*keys).agg(*aggs)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse.functions import labels, timefns, versions
-from schoolpulse.operators.core import distinct_by_id, latest_per_key, top_k_map
+from schoolpulse.operators.core import distinct_by_id, latest_per_key, top_k_maps
 from schoolpulse.plans.measurements import APP_SOURCE
 
 
@@ -249,21 +249,10 @@ def top_providers(fact: DataFrame, k: int = 5, hours: tuple[int, int] = (8, 16))
     """Per school: the k most frequent ISPs, ASNs and servers in school-time tests, as maps."""
     st = fact.where(F.col("is_weekday") & F.col("local_hour").between(*hours) &
                     F.col("school_id_global").isNotNull())
-    schools = st.select("school_id_global").distinct()
-    isps = top_k_map(st, ["school_id_global"], "isp_name", k).select(
-        "school_id_global", F.col("top").alias("top_isps"), F.col("first").alias("primary_isp"),
-        F.col("second").alias("secondary_isp"))
-    asns = top_k_map(st, ["school_id_global"], "isp_asn", k).select("school_id_global",
-                                                                      F.col("top").alias("top_asns"))
-    servers = top_k_map(st, ["school_id_global"], "detected_server", k).select(
-        "school_id_global", F.col("top").alias("top_servers"))
-    empty = F.create_map().cast("map<string,bigint>")
-    return (schools.join(isps, "school_id_global", "left").join(asns, "school_id_global", "left")
-                   .join(servers, "school_id_global", "left")
-                   .select("school_id_global", F.coalesce("top_isps", empty).alias("top_isps"),
-                           F.coalesce("top_asns", empty).alias("top_asns"),
-                           F.coalesce("top_servers", empty).alias("top_servers"),
-                           "primary_isp", "secondary_isp"))
+    maps = top_k_maps(st, ["school_id_global"], ["isp_name", "isp_asn", "detected_server"], k)
+    return maps.select("school_id_global", F.col("isp_name_top").alias("top_isps"),
+                       F.col("isp_asn_top").alias("top_asns"), F.col("detected_server_top").alias("top_servers"),
+                       F.col("isp_name_first").alias("primary_isp"), F.col("isp_name_second").alias("secondary_isp"))
 
 
 def top_providers_approx(fact: DataFrame, k: int = 5, max_items_tracked: int = 10000,
