@@ -465,3 +465,14 @@ def stream_ping_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     lookup = Inputs(spark, source_dir).lookup()
     return ping_stream.run_ping_hourly_stream(spark, source_dir, lookup, f"{folder}/slices",
                                               f"{folder}/checkpoint")
+
+
+# --- further reports ---------------------------------------------------------------
+
+def school_uptime_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return pings_plan.school_uptime_weekly(i.t.pings(), i.lookup())
+
+
+def provider_feed_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qos_plan.provider_feed_gaps(SourceTables(spark, source_dir).qos_daily())

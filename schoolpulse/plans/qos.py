@@ -317,3 +317,24 @@ def router_vs_app_daily(qos: DataFrame, app: DataFrame, country: str = "MNG") ->
             .select("school_id_global", "date", "provider", "router_download_min", "router_download_mean",
                     "router_download_max", "router_samples", "inbound_kb", "app_tests",
                     "app_download_mean", "app_upload_mean", "app_latency_mean", "source"))
+
+
+def provider_feed_gaps(qos: DataFrame) -> DataFrame:
+    """Per (country, school, provider): days without feed data inside the feed's span.
+
+    gap_days counts the calendar days between the first and last feed day that
+    have no row; longest_gap is the longest run of such days.  The LAG runs
+    over one school-provider's distinct feed days, a set bounded by the
+    calendar.
+    """
+    days = qos.select("country", _govt().alias("school_id_govt"), "provider", "date").distinct()
+    w = Window.partitionBy("country", "school_id_govt", "provider").orderBy("date")
+    gaps = days.withColumn("_gap", F.datediff("date", F.lag("date").over(w)) - 1)
+    return (gaps.groupBy("country", "school_id_govt", "provider")
+                .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                     F.count(F.lit(1)).alias("active_days"),
+                     F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap"))
+                .withColumn("gap_days", F.datediff("last_date", "first_date") + 1 - F.col("active_days"))
+                .select("country", "school_id_govt", "provider", "first_date", "last_date", "active_days",
+                        F.col("gap_days").cast("bigint").alias("gap_days"),
+                        F.col("longest_gap").cast("bigint").alias("longest_gap")))

@@ -9,9 +9,12 @@ DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from schoolpulse.sources import schemas
 
@@ -66,3 +69,36 @@ class SourceTables:
 
 def tables(spark: SparkSession, base_dir: str) -> SourceTables:
     return SourceTables(spark, base_dir)
+
+
+def read_tagged(spark: SparkSession, paths_by_tag: Mapping[str, str], schema: T.StructType,
+                tag_column: str = "country_code") -> DataFrame:
+    """Read one Parquet dataset per tag (e.g. one per country) as a single tagged input.
+
+    All paths go into one scan, so a few hundred per-country tables cost one
+    job rather than a few hundred unioned scans; each row's tag comes from the
+    path of the file it was read from.
+    """
+    items = [(p.rstrip("/"), tag) for tag, p in paths_by_tag.items()]
+    src = F.col("_metadata.file_path")
+    tag = F.lit(None).cast("string")
+    for path, name in items:
+        tag = F.when(src.contains(path + "/") | src.endswith(path), F.lit(name)).otherwise(tag)
+    df = spark.read.schema(schema).parquet(*[p for p, _ in items])
+    return df.select(tag.alias(tag_column), *schema.fieldNames())
+
+
+def read_database_table(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
+                        partition_column: str | None = None, lower_bound: int | None = None,
+                        upper_bound: int | None = None, num_partitions: int = 64) -> DataFrame:
+    """Read an application-database table over JDBC, split into parallel range reads.
+
+    With a numeric `partition_column` (such as the row id) the read is cut
+    into `num_partitions` ranges read by separate tasks; filters applied to
+    the result are pushed into each range query by Spark.
+    """
+    reader = spark.read.options(**dict(properties))
+    if partition_column is None:
+        return reader.jdbc(url, table)
+    return reader.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                       upperBound=upper_bound, numPartitions=num_partitions)

@@ -156,3 +156,18 @@ def test_write_new_refuses_existing_table(spark, folder):
     sinks.write_new(df, f"{folder}/t")
     with pytest.raises(Exception):
         sinks.write_new(df, f"{folder}/t")
+
+
+def test_per_country_commit_logs_read_as_one_tagged_input(spark, data_root, folder):
+    from schoolpulse.plans import master
+
+    commits = spark.read.parquet(f"{data_root}/odd/table_commits.parquet")
+    paths = {}
+    for row in commits.select("country_code").distinct().collect():
+        code = row.country_code
+        path = f"{folder}/logs/{code}"
+        commits.where(F.col("country_code") == code).drop("country_code").write.parquet(path)
+        paths[code] = path
+    tagged = master.read_commit_logs(spark, paths)
+    assert rows(master.country_versions(tagged), ["country_code"]) == \
+        rows(master.country_versions(commits), ["country_code"])
