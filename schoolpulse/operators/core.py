@@ -77,3 +77,34 @@ def top_k_maps(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], k:
     aggs.append(F.max(F.when(kept & (F.col("_kind") == first) & (F.col("_r") == 1), F.col("_v"))).alias(f"{first}_first"))
     aggs.append(F.max(F.when(kept & (F.col("_kind") == first) & (F.col("_r") == 2), F.col("_v"))).alias(f"{first}_second"))
     return ranked.groupBy(*keys).agg(*aggs)
+
+
+def left_join_keyed(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str | Column, str]],
+                    salt: str = "id") -> DataFrame:
+    """Left join on equal keys that does not pile keyless rows into one task.
+
+    A NULL key never matches, yet in a shuffle join all such rows hash to the
+    same partition; when many rows lack a key (tests without a school, for
+    instance) that one task would get them all.  Here the first join key is
+    prefixed on both sides: matchable rows get "\\x01" + key, keyless rows get
+    "\\x00" + their own `salt` value.  The prefixes differ, so keyless rows
+    still never match, but they now spread over partitions by their salt.
+    `pairs` lists (left key expression, right key column).
+    """
+    lkeys = [F.col(k) if isinstance(k, str) else k for k, _ in pairs]
+    has_key = lkeys[0].isNotNull()
+    for k in lkeys[1:]:
+        has_key = has_key & k.isNotNull()
+    first = F.when(has_key, F.concat(F.lit("\x01"), lkeys[0].cast("string"))) \
+             .otherwise(F.concat(F.lit("\x00"), F.col(salt).cast("string")))
+    lcols = [first] + [k.cast("string") for k in lkeys[1:]]
+    rcols = [F.concat(F.lit("\x01"), F.col(pairs[0][1]).cast("string"))] + \
+            [F.col(r).cast("string") for _, r in pairs[1:]]
+    lnames = [f"_lk{i}" for i in range(len(pairs))]
+    rnames = [f"_rk{i}" for i in range(len(pairs))]
+    lft = left.select("*", *[c.alias(n) for c, n in zip(lcols, lnames)])
+    rgt = right.select("*", *[c.alias(n) for c, n in zip(rcols, rnames)])
+    cond = F.col(lnames[0]) == F.col(rnames[0])
+    for ln, rn in zip(lnames[1:], rnames[1:]):
+        cond = cond & (F.col(ln) == F.col(rn))
+    return lft.join(rgt, cond, "left").drop(*lnames, *rnames)

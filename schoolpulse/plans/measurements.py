@@ -9,7 +9,9 @@ or not its school is known.
 Scale notes: the lookup join is an equi-join on the school id; AQE turns it
 into a broadcast join when the lookup's measured size allows and otherwise
 splits a hot school's partition (one school may hold a large share of tests).
-Deduplication by id shuffles on the test id, which is uniformly spread.
+Tests without a school key skip the join instead of piling into the one
+partition NULL keys hash to.  Deduplication by id shuffles on the test id,
+which is uniformly spread.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.functions import payloads, timefns
-from schoolpulse.operators.core import distinct_by_id
+from schoolpulse.operators.core import distinct_by_id, left_join_keyed
 
 APP_SOURCE = "DesktopApp"
 MLAB_SOURCE = "MLab"
@@ -66,7 +68,7 @@ def app_measurements(speed_tests: DataFrame, lookup: DataFrame) -> DataFrame:
     tests = distinct_by_id(speed_tests.where(F.col("source") == APP_SOURCE))
     schools = lookup.select(F.col("school_id_global").alias("_sid"), "school_id_govt",
                             "iso3_code", "timezone")
-    joined = (tests.join(schools, tests["global_school_id"] == F.col("_sid"), "left")
+    joined = (left_join_keyed(tests, schools, [("global_school_id", "_sid")])
                    .withColumn("school_id_global", F.col("global_school_id")))
     return (_normalized(joined)
             .withColumn("source_type", F.lit("app"))
@@ -85,8 +87,7 @@ def mlab_measurements(speed_tests: DataFrame, lookup: DataFrame) -> DataFrame:
     schools = lookup.where(F.col("school_id_govt").isNotNull() & F.col("iso2_code").isNotNull()) \
                     .select("school_id_global", F.col("school_id_govt").alias("_l_govt"),
                             F.col("iso2_code").alias("_l_cc"), "iso3_code", "timezone")
-    joined = tests.join(schools, (F.col("_govt") == F.col("_l_govt")) & (F.col("_cc") == F.col("_l_cc")),
-                        "left")
+    joined = left_join_keyed(tests, schools, [("_govt", "_l_govt"), ("_cc", "_l_cc")])
     return (_normalized(joined.withColumn("school_id_govt", F.col("_l_govt")))
             .withColumn("app_version", F.coalesce("app_version", F.lit("mlab")))
             .withColumn("source_type", F.lit("Mlab"))
