@@ -302,3 +302,12 @@ def test_realtime_day_without_connected_school_is_one_row(spark):
     rows = mapreg.realtime_connectivity(ms, as_of="2025-07-01").where(F.col("date") == "2024-05-01").collect()
     assert len(rows) == 1
     assert (rows[0].new_mapped, rows[0].new_connected, rows[0].new_monitored) == (1, 0, 1)
+
+
+def test_keyless_rows_skip_the_join_but_are_kept(spark):
+    from schoolpulse.operators.core import left_join_keyed
+
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None), (5, "zz")], "id long, k string")
+    right = spark.createDataFrame([("a", 10), ("b", 20), ("b", 21)], "rk string, v int")
+    got = sorted((r.id, r.v) for r in left_join_keyed(left, right, [("k", "rk")]).collect())
+    assert got == [(1, 10), (2, None), (3, 20), (3, 21), (4, None), (5, None)]
