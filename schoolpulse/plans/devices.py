@@ -83,12 +83,16 @@ FUNNEL_COLUMNS = ["school_id_global", "device_id", "registration_date", "first_m
                   "initial_label", "current_label"]
 
 
-def appversion_funnel(app: DataFrame, registrations: DataFrame) -> DataFrame:
+def appversion_funnel(app: DataFrame, registrations: DataFrame, include_silent: bool = False) -> DataFrame:
     """Registration, first and last test, initial version and first use of the highest version.
 
     The highest version orders by (major, patch) only, missing parts lowest,
     and among equals takes the one used first.  Two aggregation levels
     (device-version, then device) replace window sorts over raw tests.
+    By default only registered devices that have tested appear;
+    `include_silent=True` keeps registered devices without tests too, with
+    empty test columns, so the funnel's "registered, never tested" stage is
+    visible.
     """
     tests = app.where(F.col("school_id_global").isNotNull() & F.col("device_id").isNotNull())
     per_version = (tests.groupBy("school_id_global", "device_id", "app_version")
@@ -106,8 +110,13 @@ def appversion_funnel(app: DataFrame, registrations: DataFrame) -> DataFrame:
                                                     F.col("_v_first").alias("t")), highest_key).alias("_cur")))
     regs = (registrations.select(F.col("global_school_id").alias("_r_sid"), F.col("user_id").alias("_r_uid"),
                                  registration_date().alias("registration_date")).distinct())
-    joined = per_device.join(regs, (F.col("school_id_global") == F.col("_r_sid")) &
-                             (F.col("device_id") == F.col("_r_uid")), "inner")
+    cond = (F.col("school_id_global") == F.col("_r_sid")) & (F.col("device_id") == F.col("_r_uid"))
+    if include_silent:
+        joined = (regs.join(per_device, cond, "left")
+                      .withColumn("school_id_global", F.coalesce("school_id_global", "_r_sid"))
+                      .withColumn("device_id", F.coalesce("device_id", "_r_uid")))
+    else:
+        joined = per_device.join(regs, cond, "inner")
     return (joined.withColumn("current_version", F.col("_cur.v"))
                   .withColumn("current_version_first_at", F.col("_cur.t"))
                   .withColumn("initial_label", versions.display_label("initial_version", "initial"))

@@ -311,3 +311,20 @@ def test_keyless_rows_skip_the_join_but_are_kept(spark):
     right = spark.createDataFrame([("a", 10), ("b", 20), ("b", 21)], "rk string, v int")
     got = sorted((r.id, r.v) for r in left_join_keyed(left, right, [("k", "rk")]).collect())
     assert got == [(1, 10), (2, None), (3, 20), (3, 21), (4, None), (5, None)]
+
+
+def test_local_calendar_option_and_silent_devices(spark):
+    tests = table(spark, "speed_tests", [
+        {"id": 1, "global_school_id": "s-mng", "source": "DesktopApp", "created_at": utc(2024, 1, 7, 23, 30),
+         "browser_id": "b", "app_version": "1.0.0"}])
+    app = meas.app_measurements(tests, lookup(spark))
+    assert [r.date for r in cons.with_local_dates(app).collect()] == [dt.date(2024, 1, 8)]
+    regs = table(spark, "registrations", [
+        {"id": 1, "global_school_id": "s-mng", "user_id": "b", "created": "2024-01-01 00:00:00+00",
+         "created_at": utc(2024, 1, 1)},
+        {"id": 2, "global_school_id": "s-mng", "user_id": "quiet", "created": "2024-01-02 00:00:00+00",
+         "created_at": utc(2024, 1, 2)}])
+    assert [r.device_id for r in dev.appversion_funnel(app, regs).collect()] == ["b"]
+    both = {r.device_id: r for r in dev.appversion_funnel(app, regs, include_silent=True).collect()}
+    assert set(both) == {"b", "quiet"} and both["quiet"].first_measurement_at is None
+    assert both["quiet"].current_label == "null (current)"
