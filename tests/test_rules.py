@@ -328,3 +328,22 @@ def test_local_calendar_option_and_silent_devices(spark):
     both = {r.device_id: r for r in dev.appversion_funnel(app, regs, include_silent=True).collect()}
     assert set(both) == {"b", "quiet"} and both["quiet"].first_measurement_at is None
     assert both["quiet"].current_label == "null (current)"
+
+
+def test_country_corrections(spark):
+    from schoolpulse.plans import master
+
+    schools = table(spark, "school_master", [
+        {"school_id_global": "m1", "country": "NAM", "school_id_govt": "1", "school_name": "A"},
+        {"school_id_global": "m2", "country": "tca", "school_id_govt": "2", "school_name": "B"},
+        {"school_id_global": "m3", "country": "BRA", "school_id_govt": "3", "school_name": "C"}])
+    countries = table(spark, "countries", [
+        {"id": 516, "code": "NA", "iso3_format": "NAM", "name": "Namibia Republic", "programme_region": "ESAR",
+         "itu_region": "Africa", "continent": "Africa"},
+        {"id": 76, "code": "BR", "iso3_format": "BRA", "name": "Brazil", "programme_region": "LACR"}])
+    commits = table(spark, "table_commits", [{"country_code": "bra", "version": 3, "timestamp": utc(2024, 1, 1)}])
+    rows = {r.school_id_global: r for r in master.school_master_build(
+        schools, countries, master.country_versions(commits)).collect()}
+    assert (rows["m1"].country_name, rows["m1"].programme_region) == ("Namibia", "ESAR")
+    assert (rows["m2"].country_name, rows["m2"].itu_region) == ("Turks and Caicos Islands", "The Americas")
+    assert (rows["m3"].country_name, rows["m3"].version, rows["m1"].version) == ("Brazil", 3, None)
