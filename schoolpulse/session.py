@@ -52,6 +52,12 @@ def apply_runtime_conf(spark: SparkSession) -> None:
         spark.conf.set(key, SESSION_CONF[key])
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Pin the session zone to UTC: stored instants are UTC and UTC dates are derived from them."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for written tables and streaming checkpoints.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from schoolpulse.session import require_utc
 from schoolpulse.sources import schemas
 
 
@@ -24,6 +25,9 @@ class SourceTables:
     spark: SparkSession
     base_dir: str
 
+    def __post_init__(self) -> None:
+        require_utc(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.base_dir.rstrip('/')}/{name}.parquet"
 

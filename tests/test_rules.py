@@ -347,3 +347,12 @@ def test_country_corrections(spark):
     assert (rows["m1"].country_name, rows["m1"].programme_region) == ("Namibia", "ESAR")
     assert (rows["m2"].country_name, rows["m2"].itu_region) == ("Turks and Caicos Islands", "The Americas")
     assert (rows["m3"].country_name, rows["m3"].version, rows["m1"].version) == ("Brazil", 3, None)
+
+
+def test_reading_tables_pins_the_session_to_utc(spark, data_root):
+    from schoolpulse.sources.tables import SourceTables
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    tests = SourceTables(spark, f"{data_root}/odd").speed_tests()
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert tests.count() > 0
