@@ -23,6 +23,8 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
