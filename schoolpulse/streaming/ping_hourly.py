@@ -48,7 +48,7 @@ def slice_counts(pings: DataFrame, lookup: DataFrame, lateness: str = DEFAULT_LA
     """Streaming 15-minute partial counts per school, device and zone."""
     sch = lookup.select(F.col("school_id_global").alias("_sid"), "school_id_global", "timezone")
     deduped = pings.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["id"])
-    joined = deduped.join(F.broadcast(sch), F.col("global_school_id") == F.col("_sid"), "left")
+    joined = deduped.join(sch, F.col("global_school_id") == F.col("_sid"), "left")
     return (joined.groupBy(F.window("timestamp", SLICE).alias("w"), "school_id_global",
                            F.col("browser_id").alias("device_id"), "timezone")
                   .agg(F.count(F.lit(1)).alias("n"),
