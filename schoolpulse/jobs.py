@@ -62,39 +62,48 @@ class Inputs:
 # --- measurements and quality ---------------------------------------------
 
 def school_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live app schools with country codes and the time zone used for local time."""
     return Inputs(spark, source_dir).lookup()
 
 
 def app_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """App speed tests, one per id, with school, local time features, Mbps/GB units and payload fields."""
     return Inputs(spark, source_dir).app()
 
 
 def mlab_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """M-Lab speed tests matched to schools by client country and government id, normalized like app tests."""
     return Inputs(spark, source_dir).mlab()
 
 
 def measurement_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consolidated test fact: app and M-Lab tests with admin areas and cleaned ISP names."""
     return Inputs(spark, source_dir).fact()
 
 
 def payload_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed TCP and Wi-Fi fields per test, read from either result shape."""
     return meas.payload_fields(SourceTables(spark, source_dir).speed_tests())
 
 
 def valid_test_checker(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NDT quality flags, verdicts and ordered failure reasons per test."""
     return Inputs(spark, source_dir).checks()
 
 
 def valid_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each country's tests that pass the quality rules, per source."""
     i = Inputs(spark, source_dir)
     return quality.valid_share_by_country(i.fact(), i.checks())
 
 
 def failure_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each combined failure reason occurs among failing tests, per source."""
     return quality.failure_reason_counts(Inputs(spark, source_dir).checks())
 
 
 def measurement_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of tests matched to a known live school, per client country and source."""
     i = Inputs(spark, source_dir)
     return quality.measurement_match_rate(i.app(), i.mlab())
 
@@ -120,12 +129,14 @@ def school_master_build(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- pings --------------------------------------------------------------------
 
 def ping_hourly(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Hourly uptime, availability and latency per school, device and local hour (90-day lookback)."""
     i = Inputs(spark, source_dir)
     return pings_plan.ping_hourly(i.t.pings(), i.lookup(), as_of)
 
 
 def ping_daily(spark: SparkSession, source_dir: str, start: str = "2025-05-01",
                as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Daily device report: ping uptime in and out of school hours beside the day's test averages."""
     i = Inputs(spark, source_dir)
     daily_lookup = lookup_plan.school_lookup(i.t.schools(), i.t.countries(), i.t.country_zones(),
                                              live_only=False, zone_by_name=False)
@@ -133,35 +144,42 @@ def ping_daily(spark: SparkSession, source_dir: str, start: str = "2025-05-01",
 
 
 def country_daily_uptime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ping volume, connected share, schools and devices per country and local day."""
     i = Inputs(spark, source_dir)
     return pings_plan.country_daily_uptime(i.t.pings(), i.lookup())
 
 
 def hourly_uptime_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected share of pings per country and local hour of day over the whole period."""
     i = Inputs(spark, source_dir)
     return pings_plan.hourly_uptime_profile(i.t.pings(), i.lookup())
 
 
 def ping_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed pings per country, month and normalized error message."""
     i = Inputs(spark, source_dir)
     return pings_plan.ping_error_summary(i.t.pings(), i.lookup())
 
 
 def approx_daily_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct pinging devices per country and UTC day (HyperLogLog++)."""
     i = Inputs(spark, source_dir)
     return pings_plan.approx_daily_devices(i.t.pings(), i.lookup())
 
 
 def ping_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pings per arrival day and delay band, to size the lateness a stream must accept."""
     return pings_plan.ping_arrival_lag(SourceTables(spark, source_dir).pings())
 
 
 def first_seen_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New schools per country and day by first app test and by first ping."""
     i = Inputs(spark, source_dir)
     return pings_plan.first_seen_counts(i.app(), i.t.pings(), i.lookup())
 
 
 def since_first_ping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily test counts per school from the school's first ping day on."""
     i = Inputs(spark, source_dir)
     return pings_plan.since_first_ping(i.app(), i.t.pings())
 
@@ -176,42 +194,52 @@ def consistency_history(spark: SparkSession, source_dir: str, as_of: str = DEFAU
 
 
 def consistency_history_frame(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The weekly consistency score table as a lazy DataFrame (no write)."""
     return cons.consistency_history(Inputs(spark, source_dir).app(), as_of)
 
 
 def rolling_window_assignment(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each school-time test day assigned to every weekly 31-day window holding it."""
     return cons.rolling_window_assignment(Inputs(spark, source_dir).app(), as_of)
 
 
 def weekday_denominator(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Weekdays a school could have tested in each weekly window, from its first test on."""
     return cons.weekday_denominator(Inputs(spark, source_dir).app(), as_of)
 
 
 def daily_test_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """School-time tests per school and day by type, with capped quality against the target."""
     return cons.daily_test_quality(Inputs(spark, source_dir).app())
 
 
 def school_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime test activity per school: first/last date, active days, one-shot flag."""
     return cons.school_activity_span(Inputs(spark, source_dir).app())
 
 
 def country_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools ranked by consistency score within each country and snapshot."""
     return cons.country_leaderboard(consistency_history_frame(spark, source_dir))
 
 
 def deterioration_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools whose score dropped by ten points or whose band fell since their previous snapshot."""
     return cons.deterioration_alerts(consistency_history_frame(spark, source_dir))
 
 
 def biggest_movers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest weekly score gain and loss per country and snapshot, ties kept."""
     return cons.biggest_movers(consistency_history_frame(spark, source_dir))
 
 
 def consistency_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools per consistency band, country and snapshot, with shares."""
     return cons.consistency_band_distribution(consistency_history_frame(spark, source_dir))
 
 
 def consistency_full_report(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every consistency measure, rank, previous value, alert and mover flag in one row."""
     i = Inputs(spark, source_dir)
     return cons.consistency_full_report(i.app(), i.t.school_master(), as_of)
 
@@ -219,60 +247,73 @@ def consistency_full_report(spark: SparkSession, source_dir: str, as_of: str = D
 # --- provider feeds -------------------------------------------------------------
 
 def provider_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools and date range the provider feeds report, per country and provider."""
     return qos_plan.provider_coverage(SourceTables(spark, source_dir).qos_daily())
 
 
 def qos_school_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provider summary rows re-aggregated to one row per school, day and provider."""
     return qos_plan.qos_school_daily_rollup(SourceTables(spark, source_dir).qos_daily())
 
 
 def qos_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First/last feed day, active days and one-shot flag per school and provider."""
     return qos_plan.qos_activity_span(SourceTables(spark, source_dir).qos_daily())
 
 
 def qos_speed_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of daily provider download means per school and provider."""
     rollup = qos_plan.qos_school_daily_rollup(SourceTables(spark, source_dir).qos_daily())
     return qos_plan.qos_speed_dispersion(rollup)
 
 
 def router_daily_speeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sample counts and download statistics per router and day."""
     return qos_plan.router_daily_speeds(SourceTables(spark, source_dir).router_samples())
 
 
 def benchmark_compliance_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly share of school-days meeting the school's download benchmark, per country."""
     t = SourceTables(spark, source_dir)
     return qos_plan.benchmark_compliance_by_country(t.qos_daily(), t.school_master())
 
 
 def source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed country: schools seen by the app only, by the feeds only, or by both."""
     i = Inputs(spark, source_dir)
     return qos_plan.source_reconciliation(i.app(), i.t.qos_daily())
 
 
 def qos_vs_app_speed_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provider download mean beside the app's measured download per school-day."""
     i = Inputs(spark, source_dir)
     return qos_plan.qos_vs_app_speed_gap(i.t.qos_daily(), i.app())
 
 
 def bra_registered(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Brazil: each master school's provider-feed span, enrolment band, benchmark and provider flag."""
     t = SourceTables(spark, source_dir)
     return qos_plan.feed_registered(t.school_master(), t.qos_daily(), "BRA", as_of)
 
 
 def bra_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brazil: daily provider speed per school against its benchmark, with per-student checks."""
     t = SourceTables(spark, source_dir)
     return qos_plan.feed_daily_benchmark(t.school_master(), t.qos_daily(), "BRA")
 
 
 def bra_benchmark_wow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brazil: weekly school counts by benchmark status and week-over-week changes."""
     return qos_plan.weekly_benchmark_changes(bra_daily(spark, source_dir))
 
 
 def enrolment_band_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brazil: school-days by enrolment band and benchmark status."""
     return qos_plan.enrolment_band_status(bra_daily(spark, source_dir))
 
 
 def mng_registered(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Mongolia: which systems (router feed, app, both) monitor each school, with spans."""
     i = Inputs(spark, source_dir)
     registered = dev.registered_schools(i.t.school_master(), i.fact(), i.t.registrations(), as_of)
     return qos_plan.router_vs_app_registered(i.t.router_samples(), registered, i.t.school_master(),
@@ -280,6 +321,7 @@ def mng_registered(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS
 
 
 def mng_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mongolia: router-feed and app speeds side by side per school and day."""
     i = Inputs(spark, source_dir)
     return qos_plan.router_vs_app_daily(i.t.qos_daily(), i.app(), "MNG")
 
@@ -287,30 +329,36 @@ def mng_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- map registry ---------------------------------------------------------------
 
 def realtime_connectivity(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Daily additions of mapped, connected and monitored schools per country."""
     return mapreg.realtime_connectivity(SourceTables(spark, source_dir).map_schools(), as_of)
 
 
 def registered_by_cutoff(spark: SparkSession, source_dir: str,
                          cutoff: str = "2025-06-29 00:00:00") -> DataFrame:
+    """Live map schools enrolled in real-time monitoring by the cutoff."""
     return mapreg.registered_by_cutoff(SourceTables(spark, source_dir).map_schools(), cutoff)
 
 
 def latest_weekly_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each live map school with the weekly status row its pointer names."""
     t = SourceTables(spark, source_dir)
     return mapreg.latest_weekly_status(t.map_schools(), t.weekly_status())
 
 
 def connectivity_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares of live map schools per current connectivity status, per country."""
     t = SourceTables(spark, source_dir)
     return mapreg.connectivity_shares(t.map_schools(), t.countries())
 
 
 def weekly_connectivity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country and ISO week: schools reported connected, not connected, unknown."""
     t = SourceTables(spark, source_dir)
     return mapreg.weekly_connectivity_trend(t.map_schools(), t.weekly_status(), t.countries())
 
 
 def funnel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country adoption funnel: mapped, connected, registered, testing and fed schools."""
     i = Inputs(spark, source_dir)
     t = i.t
     return mapreg.funnel_summary(t.map_schools(), t.weekly_status(), t.countries(), t.registrations(),
@@ -320,86 +368,105 @@ def funnel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- devices and versions ---------------------------------------------------------
 
 def parse_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct app version split into numeric parts with a rank and display label."""
     t = SourceTables(spark, source_dir)
     return dev.parse_version(t.speed_tests(), t.registrations())
 
 
 def highest_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school: highest app version used, its first use and devices on it."""
     return dev.highest_version(SourceTables(spark, source_dir).speed_tests())
 
 
 def version_upgrades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per device: first and last use of each version, upgrade step and the highest."""
     return dev.version_upgrades(SourceTables(spark, source_dir).speed_tests())
 
 
 def appversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per registered device: registration, first and last test, initial and highest version."""
     i = Inputs(spark, source_dir)
     return dev.appversion_funnel(i.app(), i.t.registrations())
 
 
 def registered_schools(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One row per master school: registration, school-time activity, version, install status."""
     i = Inputs(spark, source_dir)
     return dev.registered_schools(i.t.school_master(), i.fact(), i.t.registrations(), as_of)
 
 
 def registered_devices(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One row per registered device that has tested: volume and install status."""
     i = Inputs(spark, source_dir)
     return dev.registered_devices(i.fact(), i.t.registrations(), as_of)
 
 
 def registration_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices registered more than once and rows delivered more than once."""
     return dev.registration_duplicates(SourceTables(spark, source_dir).registrations())
 
 
 def install_status_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Master schools per country by install status."""
     return dev.install_status_by_country(registered_schools(spark, source_dir))
 
 
 def silent_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registered devices that never sent a speed test or a ping."""
     t = SourceTables(spark, source_dir)
     return dev.silent_devices(t.registrations(), t.speed_tests(), t.pings())
 
 
 def device_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per testing device: first/last test, active days, schools and hardware ids."""
     return dev.device_activity_span(SourceTables(spark, source_dir).speed_tests())
 
 
 def app_version_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices per country, month and app version, with shares."""
     return dev.app_version_adoption(Inputs(spark, source_dir).app())
 
 
 def top_providers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school: the five most frequent ISPs, ASNs and test servers in school-time tests."""
     return dev.top_providers(Inputs(spark, source_dir).fact())
 
 
 def top_providers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school: approximate five most frequent ISPs from a frequent-items sketch."""
     return dev.top_providers_approx(Inputs(spark, source_dir).fact())
 
 
 # --- summaries ---------------------------------------------------------------------
 
 def school_daily_speeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school and day: tests by source and average speeds over both sources."""
     return summ.school_daily_speeds(Inputs(spark, source_dir).fact())
 
 
 def isp_speed_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country and ISP: tests, schools served and mean speeds."""
     return summ.isp_speed_summary(Inputs(spark, source_dir).fact())
 
 
 def school_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When schools test: counts per country, local weekday and local hour."""
     return summ.school_hour_profile(Inputs(spark, source_dir).app())
 
 
 def wifi_signal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country and Wi-Fi adapter model: tests, signal quality and download speed."""
     i = Inputs(spark, source_dir)
     return summ.wifi_signal_summary(i.app(), meas.payload_fields(i.t.speed_tests(), include_model=True))
 
 
 def server_city_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which test servers each country's tests reach, with volume, latency and share."""
     return summ.server_city_summary(Inputs(spark, source_dir).fact())
 
 
 def school_scorecard(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One row per master school: latest score, ping uptime, feed benchmark status, install status, funnel stage."""
     i = Inputs(spark, source_dir)
     t = i.t
     app = i.app()
@@ -456,11 +523,13 @@ def consistency_append(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
 # --- streaming -------------------------------------------------------------------------
 
 def stream_valid_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming test checker: judge each arriving test once and append its verdict."""
     folder = sinks.run_folder(storage_root(spark), "stream_valid_tests")
     return valid_stream.run_valid_tests_stream(spark, source_dir, f"{folder}/table", f"{folder}/checkpoint")
 
 
 def stream_ping_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming hourly ping uptime absorbing late and repeated pings."""
     folder = sinks.run_folder(storage_root(spark), "stream_ping_hourly")
     lookup = Inputs(spark, source_dir).lookup()
     return ping_stream.run_ping_hourly_stream(spark, source_dir, lookup, f"{folder}/slices",
@@ -470,9 +539,11 @@ def stream_ping_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- further reports ---------------------------------------------------------------
 
 def school_uptime_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school and week: school-hours ping uptime against the expected ping count."""
     i = Inputs(spark, source_dir)
     return pings_plan.school_uptime_weekly(i.t.pings(), i.lookup())
 
 
 def provider_feed_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school and provider: days without feed data inside the feed's span."""
     return qos_plan.provider_feed_gaps(SourceTables(spark, source_dir).qos_daily())
