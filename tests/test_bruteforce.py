@@ -72,3 +72,20 @@ def test_full_report_agrees_with_its_parts(spark, data_root):
         assert row.country_rank == board[key].country_rank
         assert row.is_biggest_weekly_gainer == ((key[0], key[1], "gainer") in movers)
         assert row.is_biggest_weekly_decliner == ((key[0], key[1], "decliner") in movers)
+
+
+def test_approx_daily_devices_within_five_percent(spark, data_root):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/sf0.1"
+    approx = {(r.iso3_code, r.date): (r.devices, r.pings) for r in jobs.approx_daily_devices(spark, folder).collect()}
+    lookup = jobs.school_lookup(spark, folder).select(F.col("school_id_global").alias("g"), "iso3_code")
+    pings = spark.read.parquet(f"{folder}/pings.parquet").dropDuplicates(["id"])
+    exact = (pings.join(lookup, pings.global_school_id == lookup.g, "left")
+                  .groupBy("iso3_code", F.to_date("timestamp").alias("date"))
+                  .agg(F.countDistinct("browser_id").alias("devices"), F.count("*").alias("pings")).collect())
+    assert len(exact) == len(approx)
+    for r in exact:
+        devices, count = approx[(r.iso3_code, r.date)]
+        assert count == r.pings
+        assert abs(devices - r.devices) <= 0.05 * r.devices
