@@ -83,7 +83,8 @@ FUNNEL_COLUMNS = ["school_id_global", "device_id", "registration_date", "first_m
                   "initial_label", "current_label"]
 
 
-def appversion_funnel(app: DataFrame, registrations: DataFrame, include_silent: bool = False) -> DataFrame:
+def appversion_funnel(app: DataFrame, registrations: DataFrame, include_silent: bool = False,
+                      three_part_order: bool = False) -> DataFrame:
     """Registration, first and last test, initial version and first use of the highest version.
 
     The highest version orders by (major, patch) only, missing parts lowest,
@@ -92,16 +93,17 @@ def appversion_funnel(app: DataFrame, registrations: DataFrame, include_silent:
     By default only registered devices that have tested appear;
     `include_silent=True` keeps registered devices without tests too, with
     empty test columns, so the funnel's "registered, never tested" stage is
-    visible.
+    visible.  `three_part_order=True` ranks versions by (major, minor, patch)
+    instead, as the other version reports do.
     """
     tests = app.where(F.col("school_id_global").isNotNull() & F.col("device_id").isNotNull())
     per_version = (tests.groupBy("school_id_global", "device_id", "app_version")
                         .agg(F.min("created_at").alias("_v_first"),
                              F.max("created_at").alias("_v_last"),
                              F.min(F.struct("created_at", "id")).alias("_v_earliest")))
-    highest_key = F.struct(versions.version_part("app_version", 1).alias("a"),
-                           versions.version_part("app_version", 3).alias("b"),
-                           (-F.unix_micros("_v_first")).alias("c"))
+    parts = [versions.version_part("app_version", n) for n in ((1, 2, 3) if three_part_order else (1, 3))]
+    highest_key = F.struct(*[p.alias(f"p{i}") for i, p in enumerate(parts)],
+                           (-F.unix_micros("_v_first")).alias("first_use"))
     per_device = (per_version.groupBy("school_id_global", "device_id")
                              .agg(F.min("_v_first").alias("first_measurement_at"),
                                   F.max("_v_last").alias("last_measurement_at"),

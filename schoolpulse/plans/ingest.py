@@ -31,14 +31,23 @@ def quarantine_reason() -> F.Column:
              .when(no_school, F.lit("no school reference")))
 
 
-def ingest_speed_tests(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+PERSONAL_COLUMNS = ("installed_path", "windows_username", "wifi_connections")
+
+
+def ingest_speed_tests(raw: DataFrame, clean_path: str, quarantine_path: str,
+                       drop_personal: bool = False) -> DataFrame:
     """Split raw tests into a clean table (partitioned by UTC date) and a quarantine.
 
     One row per distinct id; every id lands in exactly one of the two tables.
-    JSON payloads are kept as text.  Returns the stored clean table.
+    JSON payloads are kept as text.  `drop_personal=True` blanks the install
+    path, the OS user name and the Wi-Fi network list before anything is
+    stored.  Returns the stored clean table.
     """
     tests = distinct_by_id(raw.select(*schemas.SPEED_TESTS.fieldNames())) \
         .withColumn("_reason", quarantine_reason())
+    if drop_personal:
+        for name in PERSONAL_COLUMNS:
+            tests = tests.withColumn(name, F.lit(None).cast("string"))
     tests = tests.checkpoint(eager=True)
     clean = tests.where(F.col("_reason").isNull()).drop("_reason") \
                  .withColumn("date", F.to_date("created_at"))
