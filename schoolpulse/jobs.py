@@ -66,18 +66,39 @@ def school_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return Inputs(spark, source_dir).lookup()
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a report once into a fresh folder under the storage root and read it back."""
+    path = sinks.run_folder(storage_root(spark), name)
+    return sinks.write_if_absent(df, path, partition_by).select(*df.columns)
+
+
 def app_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """App speed tests, one per id, with school, local time features, Mbps/GB units and payload fields."""
-    return Inputs(spark, source_dir).app()
+    """App speed tests, one per id, with school, local time features, Mbps/GB units and payload fields.
+
+    Stored once (write if absent); `Inputs.app()` gives the same rows lazily.
+    """
+    return _stored(spark, Inputs(spark, source_dir).app(), "app_measurements")
 
 
 def mlab_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """M-Lab speed tests matched to schools by client country and government id, normalized like app tests."""
-    return Inputs(spark, source_dir).mlab()
+    """M-Lab speed tests matched to schools by client country and government id, normalized like app tests.
+
+    Stored once (write if absent); `Inputs.mlab()` gives the same rows lazily.
+    """
+    return _stored(spark, Inputs(spark, source_dir).mlab(), "mlab_measurements")
 
 
 def measurement_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Consolidated test fact: app and M-Lab tests with admin areas and cleaned ISP names."""
+    """Consolidated test fact: app and M-Lab tests with admin areas and cleaned ISP names.
+
+    Stored partitioned by UTC date, so date-bounded readers prune partitions;
+    `measurement_data_frame` gives the same rows lazily.
+    """
+    return _stored(spark, Inputs(spark, source_dir).fact(), "measurement_data", ("date",))
+
+
+def measurement_data_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The consolidated test fact as a lazy DataFrame (no write)."""
     return Inputs(spark, source_dir).fact()
 
 
@@ -87,7 +108,12 @@ def payload_fields(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def valid_test_checker(spark: SparkSession, source_dir: str) -> DataFrame:
-    """NDT quality flags, verdicts and ordered failure reasons per test."""
+    """NDT quality flags, verdicts and ordered failure reasons per test, stored once (write if absent)."""
+    return _stored(spark, Inputs(spark, source_dir).checks(), "valid_test_checker")
+
+
+def valid_test_checker_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The test verdicts as a lazy DataFrame (no write)."""
     return Inputs(spark, source_dir).checks()
 
 
