@@ -111,3 +111,14 @@ def ts_lit(value: str | _dt.datetime | _dt.date) -> Column:
 
 def date_lit(value: str | _dt.date) -> Column:
     return F.lit(as_date(value).isoformat()).cast("date")
+
+
+def is_valid_zone(zone: str | Column) -> Column:
+    """True when `zone` is a time-zone id Spark can convert with (parsing it never fails the job).
+
+    A malformed zone name would make `convert_timezone` raise for every row
+    of its country; checking it with a tolerant parse lets the lookup fall
+    back to the next zone source instead.
+    """
+    probe = F.concat(F.lit("2000-01-01 00:00 "), col(zone))
+    return F.try_to_timestamp(probe, F.lit("yyyy-MM-dd HH:mm VV")).isNotNull()

@@ -5,7 +5,8 @@ dimension attaches the country and the IANA zone used to derive local time.
 Zone resolution: the zone row for the country's ISO3 code; else the row whose
 lower-cased, trimmed country name equals the country's name; else 'UTC'.
 Where several zone rows match at one level the lexically smallest wins, so the
-result never depends on row order.
+result never depends on row order.  Zone rows whose id cannot be converted
+with are ignored, so one bad row cannot fail every job of its country.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schoolpulse.functions import timefns
 from schoolpulse.operators.core import country_dim, latest_per_key
 
 LOOKUP_COLUMNS = ["school_id_global", "school_id_govt", "school_name", "country_id",
@@ -20,14 +22,19 @@ LOOKUP_COLUMNS = ["school_id_global", "school_id_govt", "school_name", "country_
                   "timezone"]
 
 
+def _usable(zones: DataFrame) -> DataFrame:
+    """Zone rows whose zone id can be converted with; others are ignored."""
+    return zones.where(timefns.is_valid_zone("timezone"))
+
+
 def zones_by_iso3(zones: DataFrame) -> DataFrame:
-    return (zones.where(F.col("iso3").isNotNull())
+    return (_usable(zones).where(F.col("iso3").isNotNull())
                  .groupBy(F.col("iso3").alias("_z_iso3"))
                  .agg(F.min("timezone").alias("_tz_iso3")))
 
 
 def zones_by_name(zones: DataFrame) -> DataFrame:
-    return (zones.where(F.col("country").isNotNull())
+    return (_usable(zones).where(F.col("country").isNotNull())
                  .groupBy(F.lower(F.trim("country")).alias("_z_name"))
                  .agg(F.min("timezone").alias("_tz_name")))
 

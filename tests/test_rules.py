@@ -356,3 +356,11 @@ def test_reading_tables_pins_the_session_to_utc(spark, data_root):
     tests = SourceTables(spark, f"{data_root}/odd").speed_tests()
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert tests.count() > 0
+
+
+def test_unusable_zone_rows_fall_back(spark):
+    zones = ZONES + [{"iso3": "XAA", "country": "Nowhere", "timezone": "Mars/Olympus"}]  # made-up bad zone id
+    lk_ = lk.school_lookup(table(spark, "schools", SCHOOLS), table(spark, "countries", COUNTRIES),
+                           table(spark, "country_zones", zones))
+    rows = {r.school_id_global: r.timezone for r in lk_.collect()}
+    assert rows["s-utc"] == "UTC" and rows["s-mng"] == "Asia/Ulaanbaatar"
