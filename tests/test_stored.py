@@ -171,3 +171,18 @@ def test_per_country_commit_logs_read_as_one_tagged_input(spark, data_root, fold
     tagged = master.read_commit_logs(spark, paths)
     assert rows(master.country_versions(tagged), ["country_code"]) == \
         rows(master.country_versions(commits), ["country_code"])
+
+
+def test_weekly_append_survives_a_stale_state_table(spark, folder):
+    days = [dt.date(2024, 1, d) for d in range(1, 27) if dt.date(2024, 1, d).weekday() < 5]
+    data = [{"id": i, "global_school_id": "s-utc", "source": "DesktopApp",
+             "created_at": dt.datetime(d.year, d.month, d.day, 9 + i % 3)} for i, d in enumerate(days * 2)]
+    app = meas.app_measurements(table(spark, "speed_tests", data), lookup(spark))
+    path = f"{folder}/history"
+    cons.append_through(app, path, "2024-01-15")
+    stale = sinks.read_table(spark, path).where("snapshot_date < '2024-01-15'") \
+        .select(*cons.LATEST_COLUMNS).checkpoint(eager=True)
+    stale.write.mode("overwrite").parquet(cons.latest_state_path(path))   # as if stopped between writes
+    cons.append_through(app, path, "2024-01-29")
+    stored = sinks.read_table(spark, path).select(*cons.APPEND_COLUMNS)
+    assert rows(stored, ["snapshot_date"]) == rows(cons.backfill_with_previous(app, "2024-01-29"), ["snapshot_date"])
