@@ -24,6 +24,7 @@ build_session = importlib.import_module("schoolpulse.session").build_session
 
 
 def report_names() -> list[str]:
+    """Names of the job functions that take (spark, source_dir)."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
@@ -33,6 +34,7 @@ def report_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the report and write it."""
     parser = argparse.ArgumentParser(prog="schoolpulse", description=__doc__.splitlines()[0])
     parser.add_argument("report", choices=report_names())
     parser.add_argument("source_dir", help="folder holding <table>.parquet for each raw table")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def c(x: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(x) if isinstance(x, str) else x
 
 
@@ -72,6 +73,7 @@ def consistency_band(raw: str | Column, sufficient: str | Column) -> tuple[Colum
 
 
 def manual_engagement(manual_tests: str | Column) -> Column:
+    """Engagement level from manual tests: > 10 High, >= 3 Moderate, >= 1 Low, else None."""
     m = c(manual_tests)
     return (F.when(m > 10, F.lit("High")).when(m >= 3, F.lit("Moderate"))
              .when(m >= 1, F.lit("Low")).otherwise(F.lit("None")))

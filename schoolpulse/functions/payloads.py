@@ -16,10 +16,12 @@ _PERMISSIVE = {"mode": "PERMISSIVE"}
 
 
 def client_info(c: str | Column = "client_info") -> Column:
+    """Parsed client payload: ISP, ASN, IP and ISO2 country."""
     return F.from_json(F.col(c) if isinstance(c, str) else c, schemas.CLIENT_INFO, _PERMISSIVE)
 
 
 def server_info(c: str | Column = "server_info") -> Column:
+    """Parsed server payload: city and host name."""
     return F.from_json(F.col(c) if isinstance(c, str) else c, schemas.SERVER_INFO, _PERMISSIVE)
 
 
@@ -30,6 +32,7 @@ def first_wifi(c: str | Column = "wifi_connections") -> Column:
 
 
 def ndt_results(c: str | Column = "results") -> Column:
+    """Parsed NDT results payload holding both result shapes."""
     return F.from_json(F.col(c) if isinstance(c, str) else c, schemas.NDT_RESULTS, _PERMISSIVE)
 
 
@@ -40,6 +43,7 @@ def ndt_direction(results: Column, direction: str) -> Column:
 
 
 def direction_fields(results: Column, direction: str) -> dict[str, Column]:
+    """Snapshot presence, elapsed time and TCP counters of one direction."""
     d = ndt_direction(results, direction)
     server = d.getField("LastServerMeasurement")
     tcp = server.getField("TCPInfo")

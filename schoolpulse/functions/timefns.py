@@ -21,6 +21,7 @@ _MONDAY_ORIGIN = "1970-01-05"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -35,6 +36,7 @@ def is_weekday(d: str | Column) -> Column:
 
 
 def hour_between(ts: str | Column, first: int, last: int) -> Column:
+    """Hour of the timestamp within first..last (inclusive)."""
     h = F.hour(col(ts))
     return (h >= first) & (h <= last)
 
@@ -50,10 +52,12 @@ def week_start(d: str | Column) -> Column:
 
 
 def month_start(d: str | Column) -> Column:
+    """First day of the month containing a date."""
     return F.trunc(col(d), "month")
 
 
 def utc_date(ts: str | Column) -> Column:
+    """Calendar date of a UTC instant."""
     return F.to_date(col(ts))
 
 
@@ -86,10 +90,12 @@ def sunday_before_week_of(as_of: _dt.date) -> _dt.date:
 
 
 def first_monday_on_or_after(d: _dt.date) -> _dt.date:
+    """The first Monday on or after a date."""
     return d + _dt.timedelta(days=(7 - d.weekday()) % 7)
 
 
 def as_date(value: str | _dt.date) -> _dt.date:
+    """A date from a date or an ISO text."""
     return value if isinstance(value, _dt.date) and not isinstance(value, _dt.datetime) \
         else _dt.date.fromisoformat(str(value)[:10])
 
@@ -110,6 +116,7 @@ def ts_lit(value: str | _dt.datetime | _dt.date) -> Column:
 
 
 def date_lit(value: str | _dt.date) -> Column:
+    """A DATE literal."""
     return F.lit(as_date(value).isoformat()).cast("date")
 
 

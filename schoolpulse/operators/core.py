@@ -74,8 +74,9 @@ def top_k_maps(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], k:
         aggs.append(F.map_from_entries(F.transform(entry_list, lambda e: F.struct(e["_v"], e["_n"])))
                      .alias(f"{c}_top"))
     first = value_cols[0]
-    aggs.append(F.max(F.when(kept & (F.col("_kind") == first) & (F.col("_r") == 1), F.col("_v"))).alias(f"{first}_first"))
-    aggs.append(F.max(F.when(kept & (F.col("_kind") == first) & (F.col("_r") == 2), F.col("_v"))).alias(f"{first}_second"))
+    for rank, suffix in ((1, "first"), (2, "second")):
+        at_rank = kept & (F.col("_kind") == first) & (F.col("_r") == rank)
+        aggs.append(F.max(F.when(at_rank, F.col("_v"))).alias(f"{first}_{suffix}"))
     return ranked.groupBy(*keys).agg(*aggs)
 
 

@@ -201,6 +201,7 @@ def registration_duplicates(registrations: DataFrame) -> DataFrame:
 
 
 def install_status_by_country(registered: DataFrame) -> DataFrame:
+    """Master schools per country and install status, with shares of the country."""
     agg = (registered.groupBy("country", "install_status")
                      .agg(F.count(F.lit(1)).alias("schools"),
                           F.count_if(F.col("is_registered") == "Yes").alias("registered")))
@@ -233,6 +234,7 @@ def silent_devices(registrations: DataFrame, speed_tests: DataFrame, pings: Data
 
 
 def device_activity_span(speed_tests: DataFrame) -> DataFrame:
+    """Per testing device: first and last test, active days, schools and hardware ids."""
     tests = _app_tests(speed_tests).where(F.col("browser_id").isNotNull())
     return (tests.groupBy("browser_id")
                  .agg(F.min("created_at").alias("first_test_at"), F.max("created_at").alias("last_test_at"),
@@ -246,6 +248,7 @@ def device_activity_span(speed_tests: DataFrame) -> DataFrame:
 
 
 def app_version_adoption(app: DataFrame) -> DataFrame:
+    """Devices and tests per country, month and version, with the share of the month's devices."""
     rows = app.where(F.col("device_id").isNotNull()).withColumn("month", timefns.month_start("date"))
     per_version = (rows.groupBy("iso3_code", "month", "app_version")
                        .agg(F.count_distinct("device_id").alias("devices"), F.count(F.lit(1)).alias("tests")))

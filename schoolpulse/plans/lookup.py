@@ -28,12 +28,14 @@ def _usable(zones: DataFrame) -> DataFrame:
 
 
 def zones_by_iso3(zones: DataFrame) -> DataFrame:
+    """One zone per ISO3 code (lexically smallest of usable rows)."""
     return (_usable(zones).where(F.col("iso3").isNotNull())
                  .groupBy(F.col("iso3").alias("_z_iso3"))
                  .agg(F.min("timezone").alias("_tz_iso3")))
 
 
 def zones_by_name(zones: DataFrame) -> DataFrame:
+    """One zone per lower-cased, trimmed country name (lexically smallest of usable rows)."""
     return (_usable(zones).where(F.col("country").isNotNull())
                  .groupBy(F.lower(F.trim("country")).alias("_z_name"))
                  .agg(F.min("timezone").alias("_tz_name")))

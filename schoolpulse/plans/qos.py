@@ -262,6 +262,7 @@ def weekly_benchmark_changes(daily: DataFrame) -> DataFrame:
 
 
 def enrolment_band_status(daily: DataFrame) -> DataFrame:
+    """School-days per enrolment band and benchmark status."""
     return (daily.groupBy("size_band", "status")
                  .agg(F.count(F.lit(1)).alias("school_days"),
                       F.count_distinct("school_id_govt").alias("schools"),

@@ -20,6 +20,7 @@ def _read(name: str) -> str:
 
 
 def sql_for(name: str) -> str:
+    """The reference SQL of one report, with shared sub-queries included."""
     text = _read(name)
     while True:
         expanded = _INCLUDE.sub(lambda m: _read(m.group(1)).strip(), text)
@@ -29,10 +30,12 @@ def sql_for(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Reports that have reference SQL."""
     folder = resources.files("schoolpulse.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir()
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
 def all_sql() -> dict[str, str]:
+    """Reference SQL of every report that has one."""
     return {name: sql_for(name) for name in available()}

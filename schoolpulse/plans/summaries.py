@@ -95,6 +95,7 @@ def school_scorecard(master: DataFrame, latest_consistency: DataFrame, uptime: D
 
 
 def latest_consistency(history: DataFrame) -> DataFrame:
+    """Each school's newest consistency row."""
     pick = F.max_by(F.struct("snapshot_date", "consistency_score", "consistency_classification"),
                     "snapshot_date")
     return (history.groupBy("school_id_global").agg(pick.alias("_p"))
@@ -129,6 +130,7 @@ def latest_feed_status(qos: DataFrame, master: DataFrame, default_benchmark: flo
 
 
 def monitored_schools(map_schools: DataFrame) -> DataFrame:
+    """Global ids of live map schools enrolled in real-time monitoring."""
     return (map_schools.where(F.col("deleted").isNull() & F.col("rt_registered"))
                        .select(F.col("global_school_id").alias("school_id_global"))
                        .distinct().withColumn("is_monitored", F.lit(True)))

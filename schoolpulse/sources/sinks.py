@@ -36,6 +36,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored Parquet table."""
     return spark.read.parquet(path)
 
 

@@ -72,6 +72,7 @@ class SourceTables:
 
 
 def tables(spark: SparkSession, base_dir: str) -> SourceTables:
+    """Readers for the raw tables in one folder."""
     return SourceTables(spark, base_dir)
 
 

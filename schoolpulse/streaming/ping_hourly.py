@@ -38,6 +38,7 @@ HOURLY_STREAM_COLUMNS = ["school_id_global", "device_id", "local_date_hour", "n"
 
 def read_ping_stream(spark: SparkSession, source_dir: str, file_name: str = "pings.parquet",
                      max_files_per_trigger: int = 1) -> DataFrame:
+    """Pings as a file stream, a bounded number of files per micro-batch."""
     return (spark.readStream.schema(schemas.PINGS)
                  .option("pathGlobFilter", file_name)
                  .option("maxFilesPerTrigger", max_files_per_trigger)
