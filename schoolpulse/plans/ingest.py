@@ -48,7 +48,7 @@ def ingest_speed_tests(raw: DataFrame, clean_path: str, quarantine_path: str,
     if drop_personal:
         for name in PERSONAL_COLUMNS:
             tests = tests.withColumn(name, F.lit(None).cast("string"))
-    tests = tests.checkpoint(eager=True)
+    tests = sinks.cut_lineage(tests)
     clean = tests.where(F.col("_reason").isNull()).drop("_reason") \
                  .withColumn("date", F.to_date("created_at"))
     sinks.overwrite_partitions(clean, clean_path, ["date"])
@@ -107,7 +107,7 @@ def upsert_registrations(batch: DataFrame, table_root: str, buckets: int = 16) -
     rows = batch.select(*schemas.REGISTRATIONS.fieldNames()).withColumn("bucket", _device_bucket(buckets))
     seen = sinks.upsert_by_key(rows, seen_path, ["id"], ["bucket"])
     touched = rows.select("bucket").distinct()
-    fresh = current_devices(seen.join(touched, "bucket", "left_semi")).checkpoint(eager=True)
+    fresh = sinks.cut_lineage(current_devices(seen.join(touched, "bucket", "left_semi")))
     sinks.overwrite_partitions(fresh, current_path, ["bucket"])
     return sinks.read_table(spark, current_path).select(*DEVICE_COLUMNS)
 

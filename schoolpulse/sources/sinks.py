@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from schoolpulse.session import storage_root
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a readable Parquet table is stored at `path`."""
@@ -96,11 +98,21 @@ def upsert_by_key(new_rows: DataFrame, path: str, keys: Sequence[str],
     stored = read_table(spark, path).select(*cols)
     touched = new_rows.select(*partition_by).distinct()
     affected = stored.join(touched, list(partition_by), "left_semi")
-    merged = _one_per_key(affected.unionByName(new_rows), keys, prefer).checkpoint(eager=True)
+    merged = cut_lineage(_one_per_key(affected.unionByName(new_rows), keys, prefer))
     overwrite_partitions(merged, path, partition_by)
     return read_table(spark, path)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize `df` in the shared checkpoint folder and continue from there.
+
+    Used before a write replaces files the plan reads, and to keep long
+    incremental lineages short; the folder comes from `spark.checkpoint.dir`.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _one_per_key(df: DataFrame, keys: Sequence[str], prefer) -> DataFrame:
     if not prefer:
         return df.dropDuplicates(list(keys))
@@ -117,4 +129,4 @@ def run_folder(root: str, name: str) -> str:
 
 
 __all__ = ["table_exists", "read_table", "write_if_absent", "write_new", "overwrite_partitions",
-           "upsert_by_key", "run_folder", "AnalysisException"]
+           "upsert_by_key", "run_folder", "cut_lineage", "AnalysisException"]
