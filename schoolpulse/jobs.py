@@ -219,9 +219,15 @@ def consistency_history(spark: SparkSession, source_dir: str, as_of: str = DEFAU
     return sinks.write_new(hist, path, ["snapshot_date"]).select(*cons.HISTORY_COLUMNS)
 
 
-def consistency_history_frame(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The weekly consistency score table as a lazy DataFrame (no write)."""
-    return cons.consistency_history(Inputs(spark, source_dir).app(), as_of)
+def consistency_history_frame(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                              local_dates: bool = False) -> DataFrame:
+    """The weekly consistency score table as a lazy DataFrame (no write).
+
+    `local_dates=True` counts active days on each school's local calendar
+    instead of the UTC calendar.
+    """
+    app = Inputs(spark, source_dir).app()
+    return cons.consistency_history(cons.with_local_dates(app) if local_dates else app, as_of)
 
 
 def rolling_window_assignment(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -364,3 +364,11 @@ def test_unusable_zone_rows_fall_back(spark):
                            table(spark, "country_zones", zones))
     rows = {r.school_id_global: r.timezone for r in lk_.collect()}
     assert rows["s-utc"] == "UTC" and rows["s-mng"] == "Asia/Ulaanbaatar"
+
+
+def test_local_calendar_history_stays_within_bounds(spark, data_root):
+    from schoolpulse import jobs
+
+    rows = jobs.consistency_history_frame(spark, f"{data_root}/odd", local_dates=True).collect()
+    assert rows and all(r.active_weekdays <= r.school_weekdays_in_period for r in rows)
+    assert all(r.coverage_rate_pct <= 100 for r in rows)
