@@ -62,7 +62,9 @@ def repeated_words(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
         for batch in batches:
             yield _windows(batch, window)
 
-    single = marked.where("exists(marks, m -> not m.whole)").mapInArrow(windows, "hash long, other long, id long, start int, known boolean")
+    # No filter here: it would turn the join into another one, and the texts would be shuffled twice.
+    needed = marked.select("id", "marks", F.expr("if(exists(marks, m -> not m.whole), text, null)").alias("text"))
+    single = needed.mapInArrow(windows, "hash long, other long, id long, start int, known boolean")
     again = (single.withColumn("place", F.rank().over(Window.partitionBy("hash", "other").orderBy("id", "start")))
              .where("known or place > 1").groupBy("id").agg(F.collect_list("start").alias("starts")))
 
@@ -152,7 +154,7 @@ def _windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     row, start, count = (x[~whole.astype(bool)] for x in (row, start, count))
     order = np.argsort(row, kind="stable")
     row, start, count = row[order], start[order], count[order]
-    hashes, others, places, texts = [], [], [], []
+    hashes, others, places, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for low, to, words in chunks(batch.column("text")):
         a, b = np.searchsorted(row, [low, to])
         n = count[a:b]
