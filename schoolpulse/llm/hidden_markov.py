@@ -34,6 +34,8 @@ END = OWN_CLASS + ENDINGS
 CLASSES = END + 1
 SAMPLE_TEXTS = 1_000
 """Texts of the first guess, about."""
+COUNTED_TEXTS = 4_000
+"""Texts whose words are counted before their counts are shuffled."""
 SEGMENT = 256
 """Words in a row that Baum-Welch looks at together; longer texts are cut, and all parts count."""
 
@@ -73,8 +75,8 @@ def read_vocabulary(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [(w.hashes, _ending(w)) for _, _, w in chunks(batch.column("text"), lower=True)]
-            if parts:
+            for at in range(0, len(batch), COUNTED_TEXTS):
+                parts = [(w.hashes, _ending(w)) for _, _, w in chunks(batch.column("text").slice(at, COUNTED_TEXTS), lower=True)]
                 hashes, endings = (np.concatenate(x) for x in zip(*parts, strict=True))
                 word, at, n = np.unique(hashes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(endings[at].astype(np.int32)), pa.array(n)], ["hash", "ending", "n"])
@@ -251,24 +253,21 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("row").to_numpy()
-            every = [(low, words, *_sequences(words, vocabulary)) for low, _, words in chunks(batch.column("text"), lower=True)]
-            if not every:
-                continue
-            shift = np.cumsum([0, *(len(x[2]) for x in every)])
-            first = np.concatenate([*(x[3][:-1] + s for x, s in zip(every, shift, strict=False)), shift[-1:]])
-            known, base, hidden = np.ones(len(rows), np.int64) * bool(vocabulary.ends), np.full(len(rows), end_log), \
-                model.log_likelihood(np.concatenate([x[2] for x in every]), first)
-            rare = []
-            for low, words, _, _, counts in every:
-                text, held = words.text + low, counts >= 0
+            known, base, hidden = (np.full(len(rows), x, float) for x in (bool(vocabulary.ends), end_log, 0.0))
+            classes, lengths, rare = [np.zeros(0, np.int16)], [np.zeros(0, np.int64)], [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+            for low, _, words in chunks(batch.column("text"), lower=True):
+                path, first, counts = _sequences(words, vocabulary)
+                classes.append(path.astype(np.int16))
+                lengths.append(np.diff(first))
+                text, held, own = words.text + low, counts >= 0, path[path != END]
+                shared = own >= OWN_CLASS
+                common = np.log10(np.where(held, counts, 0) + 1)
                 known += np.bincount(text[held], minlength=len(rows))
-                base += np.bincount(text[held], np.log10(counts[held] + 1), len(rows))
-                classes = vocabulary.look_up(words)[0]
-                shared = classes >= OWN_CLASS
-                hidden -= np.bincount(text[shared], vocabulary.class_log[classes[shared]], len(rows))
-                both = held & shared
-                hidden += np.bincount(text[both], np.log10(counts[both] + 1), len(rows))
+                base += np.bincount(text, common, len(rows))
+                hidden += np.bincount(text[shared], common[shared] - vocabulary.class_log[own[shared]], len(rows))
                 rare.append((rows[text[~held]], words.hashes[~held]))
+            first = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+            hidden += model.log_likelihood(np.concatenate(classes), first)
             yield _score_rows(rows, mix(rows.astype(np.uint64)), batch, np.diff(first), known, base, hidden)
             row, word = (np.concatenate(x) for x in zip(*rare, strict=True))
             nothing = np.zeros(len(row))
