@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,8 +77,9 @@ def _matcher(items: pa.Table, coverage: float):
                 hit = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
                 text = np.repeat(part.text[at], n)
                 shared = np.unique(np.stack([text, owner[hit], place[hit]]), axis=1)
-                pair = np.flatnonzero(np.r_[True, (shared[:2, 1:] != shared[:2, :-1]).any(0)]) if shared.shape[1] else []
-                for a, b in zip(pair, [*pair[1:], shared.shape[1]], strict=True):
+                new = np.flatnonzero((shared[:2, 1:] != shared[:2, :-1]).any(0)) + 1
+                bounds = [0, *new.tolist(), shared.shape[1]] if shared.shape[1] else []
+                for a, b in pairwise(bounds):
                     text_no, item = int(shared[0, a]), int(shared[1, a])
                     places = shared[2, a:b]
                     reach = LEAST + np.minimum(np.diff(places), LEAST).sum()

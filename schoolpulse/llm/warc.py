@@ -100,73 +100,80 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     pieces = (spark.read.option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
               .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
                       F.col("value").cast("binary").alias("piece")))
-    found = pieces.mapInArrow(_records, f"{RECORD}, file string, start long, open boolean, rest binary")
+    found = pieces.mapInArrow(_records, f"{RECORD}, file string, start long, place int, rest binary")
     whole = found.where("file is null")
-    torn = found.where("file is not null").select("file", "start", "open", "rest")
+    torn = found.where("file is not null").select("file", "start", "place", "rest")
     joined = torn.groupBy("file").applyInArrow(_join_torn, RECORD)
     return whole.select(*_FIELDS.names).unionByName(joined)
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records of each byte range; members cut off at its ends come as rows of file, start, open and rest.
+class Members:
+    """Finds gzip members with WARC records in consecutive pieces, each of which begins with the magic bytes."""
+
+    def __init__(self) -> None:
+        self.lead: list[bytes] = []
+        """Pieces before the first record: the end of a member that began earlier."""
+        self.open: list[bytes] = []
+        """Pieces of a member that has not ended yet."""
+        self.seen = False
+
+    def add(self, piece: bytes) -> list[dict]:
+        """Records that this piece completes."""
+        waiting, out = [piece], []
+        while waiting:
+            self.open.append(waiting.pop(0))
+            text = self._inflate() if len(self.open) > 1 or _may_be_record(piece) else None
+            if text is None:  # the first piece begins no member, but a later one may
+                first, *waiting = self.open + waiting
+                self.open = []
+                if not self.seen:
+                    self.lead.append(first)
+            elif text:
+                self.open, self.seen = [], True
+                out.append(_parse(text))
+            if waiting:
+                piece = waiting[0]
+        return out
+
+    def _inflate(self) -> bytes | None:
+        """The record in the open pieces, nothing if it goes on, None if they hold none."""
+        packer = zlib.decompressobj(31)
+        try:
+            text = packer.decompress(b"".join(self.open))
+        except zlib.error:
+            return None
+        if not packer.eof:
+            return b"" if b"WARC/".startswith(text[:5]) else None
+        return text if text.startswith(b"WARC/") else None
 
-    Such a row holds the bytes before the first member of a range (not open),
-    or those of a last member that goes on in the next range (open).
-    """
-    here, member, lead, out = None, b"", b"", []
 
-    def torn() -> Iterator[dict]:
-        if here and lead:
-            yield {"file": here[0], "start": here[1], "open": False, "rest": lead}
-        if here and member:
-            yield {"file": here[0], "start": here[1], "open": True, "rest": member}
+def _may_be_record(data: bytes) -> bool:
+    """Whether a gzip member with a WARC record can begin here; a few inflated bytes decide."""
+    try:
+        return b"WARC/".startswith(zlib.decompressobj(31).decompress(data, 5))
+    except zlib.error:
+        return False
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of each byte range; pieces of members that its ends cut come as rows of file, start, place and rest."""
+    here, members, out = None, Members(), []
+
+    def torn() -> list[dict]:
+        return [{"file": here[0], "start": here[1], "place": n, "rest": x} for n, x in enumerate(members.lead + members.open)]
 
     for batch in batches:
         for file, start, piece in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
             if (file, start) != here:
                 out += torn()
-                here, member, lead, seen = (file, start), b"", b"", False
-                if start == 0 and piece is not None and not piece:
+                here, members = (file, start), Members()
+                if start == 0:
                     continue  # what stands before the first magic bytes of a file
-            piece = MAGIC + piece
-            if member:
-                member += piece
-            elif _is_record(piece):
-                member, seen = piece, True
-            elif not seen:
-                lead += piece
-                continue
-            done, member = _inflate(member)
-            out += done
+            out += members.add(MAGIC + piece)
             if len(out) >= 256:
                 yield _batch(out)
                 out = []
-    yield _batch([*out, *torn()])
-
-
-def _is_record(data: bytes) -> bool:
-    """Whether a gzip member with a WARC record begins here; a first few bytes decide."""
-    try:
-        return zlib.decompressobj(31).decompress(data, 5).startswith(b"WARC/"[: 5 if len(data) > 64 else 0] or b"WARC/")
-    except zlib.error:
-        return False
-
-
-def _inflate(data: bytes) -> tuple[list[dict], bytes]:
-    """Records of the complete members in `data`, and the bytes of an incomplete last one."""
-    done = []
-    while data:
-        packer = zlib.decompressobj(31)
-        try:
-            text = packer.decompress(data)
-        except zlib.error:
-            break
-        if not packer.eof:
-            return done, data
-        if text.startswith(b"WARC/"):
-            done.append(_parse(text))
-        data = packer.unused_data
-    return done, b""
+    yield _batch(out + torn())
 
 
 def _parse(record: bytes) -> dict:
@@ -182,16 +189,13 @@ def _parse(record: bytes) -> dict:
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
-    schema = pa.schema([*_FIELDS, ("file", pa.string()), ("start", pa.int64()), ("open", pa.bool_()), ("rest", pa.binary())])
+    schema = pa.schema([*_FIELDS, ("file", pa.string()), ("start", pa.int64()), ("place", pa.int32()), ("rest", pa.binary())])
     return pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _join_torn(torn: pa.Table) -> pa.Table:
-    """Records whose member runs over the end of a byte range, from the parts of one file."""
-    out, member = [], b""
-    for row in sorted(torn.to_pylist(), key=lambda r: (r["start"], r["open"])):
-        member = row["rest"] if row["open"] else member + row["rest"] if member else b""
-        if not row["open"] and member:
-            done, member = _inflate(member)
-            out += done
+    """Records whose member runs over the end of a byte range, from the pieces that one file left."""
+    members, out = Members(), []
+    for row in sorted(torn.to_pylist(), key=lambda r: (r["start"], r["place"])):
+        out += members.add(row["rest"])
     return pa.Table.from_pylist(out, _FIELDS)
