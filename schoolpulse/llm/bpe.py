@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 NONE = np.int64(1) << 62
-REMEMBERED = 1_000_000
-"""Pre-tokens a worker remembers before it starts afresh; this bounds memory, not results."""
+REMEMBERED = 150_000
+"""New pre-tokens after which a worker forgets those that it hasn't met since the last time."""
 TREE_CELLS = 1 << 19
 
 
@@ -57,6 +57,7 @@ class ByteBpe:
         marks = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.marks = regex.compile(f"({'|'.join(marks)})") if marks else None
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of pairs of token ids; NONE where they don't merge or one is missing (-1)."""
@@ -123,10 +124,14 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian 32-bit integers."""
         split = [self._pieces(t) for t in texts]
+        fresh = {w for words in split for w in words if w not in self.known}
+        again = fresh & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        self.learn(fresh - again)
+        coded = [b"".join([self.known[w] for w in words]) for words in split]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn({w for words in split for w in words if w not in self.known})
-        return [b"".join([self.known[w] for w in words]) for words in split]
+            self.known, self.older = {}, self.known
+        return coded
 
     def _pieces(self, text: str) -> list[str]:
         if self.marks is None or not self.marks.search(text):

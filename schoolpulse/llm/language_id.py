@@ -48,18 +48,21 @@ def features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
             yield at + row, at + to, table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
 
 
-def fit_svm(rows: np.ndarray, sign: np.ndarray, cost: float = 10.0, rounds: int = 12) -> np.ndarray:
-    """Weights of a linear machine with squared hinge loss, by dual coordinate descent; the last one is the bias."""
-    rows = np.concatenate([rows, np.ones((len(rows), 1), np.float32)], 1)
-    weight, dual, slack = np.zeros(rows.shape[1], np.float32), np.zeros(len(rows)), 1 / (2 * cost)
-    scale = (rows**2).sum(1) + slack
+def fit_svm(rows: np.ndarray, own: np.ndarray, sign: np.ndarray, cost: float = 10.0, rounds: int = 12) -> np.ndarray:
+    """Weights of a linear machine with squared hinge loss that tells rows[own] apart by their sign.
+
+    Dual coordinate descent; the last column of `rows` is 1 and carries the bias.
+    """
+    weight, dual, slack = np.zeros(rows.shape[1], np.float32), np.zeros(len(own)), 1 / (2 * cost)
+    scale = np.einsum("ij,ij->i", rows, rows)[own] + slack
     order = np.random.default_rng(0)
     for _ in range(rounds):
-        for i in order.permutation(len(rows)):
-            gradient = sign[i] * float(rows[i] @ weight) - 1 + dual[i] * slack
+        for i in order.permutation(len(own)):
+            row = rows[own[i]]
+            gradient = sign[i] * float(row @ weight) - 1 + dual[i] * slack
             new = max(dual[i] - gradient / scale[i], 0.0)
             if new != dual[i]:
-                weight += np.float32((new - dual[i]) * sign[i]) * rows[i]
+                weight += np.float32((new - dual[i]) * sign[i]) * row
                 dual[i] = new
     return weight
 
@@ -119,21 +122,23 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
 
     sample = drawn.select("lang", "text").mapInArrow(describe, "lang string, row binary").toArrow()
     lang = np.array(sample.column("lang").to_pylist(), object)
-    rows = np.frombuffer(b"".join(sample.column("row").to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    order = np.lexsort((rows[:, 0], lang)) if len(lang) else []
-    lang, rows = lang[order], rows[order]
     if not len(lang):
         return None
-    names = sorted(set(lang))
-    families = _families({n: rows[lang == n].mean(0) for n in names})
+    rows = np.ones((len(lang), FEATURES + 1), np.float32)
+    for n, row in enumerate(sample.column("row")):
+        rows[n, :-1] = np.frombuffer(row.as_buffer(), np.float16)
+    order = np.lexsort((rows[:, 0], lang))  # whatever order the tasks ended in
+    lang = lang[order]
+    own = {name: order[lang == name] for name in sorted(set(lang))}
+    families = _families({name: rows[n, :-1].mean(0) for name, n in own.items()})
     member = {name: k for k, names in enumerate(families) for name in names}
     family = np.array([member[x] for x in lang])
-    heads = np.stack([fit_svm(rows, np.where(family == k, 1.0, -1.0)) for k in range(len(families))])
+    heads = np.stack([fit_svm(rows, order, np.where(family == k, 1.0, -1.0)) for k in range(len(families))])
     pairs = {}
     for names in families:
         for a, b in combinations(names, 2):
-            both = (lang == a) | (lang == b)
-            pairs[a, b] = fit_svm(rows[both], np.where(lang[both] == a, 1.0, -1.0))
+            both = np.concatenate([own[a], own[b]])
+            pairs[a, b] = fit_svm(rows, both, np.repeat([1.0, -1.0], [len(own[a]), len(own[b])]))
     return LanguageModel(families, heads, pairs)
 
 
