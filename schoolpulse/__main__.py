@@ -5,7 +5,7 @@
         /warehouse/consistency --partition-by snapshot_date
 
 The report name is any function of `schoolpulse.jobs` that takes
-(spark, source_dir); `--as-of` is passed to reports that accept it.
+(spark, source_dir); `--as-of` and `--table-root` are passed to reports that accept them.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", help="folder holding <table>.parquet for each raw table")
     parser.add_argument("output", help="folder to write the report to (Parquet)")
     parser.add_argument("--as-of", dest="as_of", help="reporting date, YYYY-MM-DD")
+    parser.add_argument("--table-root", dest="table_root",
+                        help="folder where reports that store a table keep it between runs")
     parser.add_argument("--partition-by", dest="partition_by", action="append", default=[],
                         help="output column to partition the written report by (repeatable)")
     parser.add_argument("--mode", default="errorifexists",
@@ -48,9 +50,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(app_name=f"schoolpulse-{args.report}")
     fn = getattr(jobs, args.report)
-    kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
-        kwargs["as_of"] = args.as_of
+    accepted = inspect.signature(fn).parameters
+    kwargs = {k: v for k, v in (("as_of", args.as_of), ("table_root", args.table_root)) if v and k in accepted}
     df = fn(spark, args.source_dir, **kwargs)
     writer = df.write.mode(args.mode)
     if args.partition_by:

@@ -2,8 +2,10 @@
 
 A job reads the raw tables it needs (`<source_dir>/<table>.parquet`), builds
 the report with the library's DataFrame functions and returns the result as
-a lazy DataFrame.  Jobs that maintain stored tables write under the shared
-storage root (`spark.checkpoint.dir`) and return the stored table.  The
+a lazy DataFrame.  Jobs that maintain stored tables keep them in
+`<table_root>/<name>`, where the next run finds them, and return the stored
+table; without a `table_root` each run has a fresh folder under the shared
+storage root (`spark.checkpoint.dir`).  The
 reporting date `as_of` and the other parameters default to the values the
 reports are defined with; pass your own to rebuild a report for another day.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schoolpulse.functions import timefns
 
@@ -66,35 +69,42 @@ def school_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return Inputs(spark, source_dir).lookup()
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write a report once into a fresh folder under the storage root and read it back."""
-    path = sinks.run_folder(storage_root(spark), name)
+def _folder(spark: SparkSession, name: str, table_root: str | None) -> str:
+    """Where a job keeps its table: `<table_root>/<name>`, or a fresh folder under the storage root."""
+    root = storage_root(spark)
+    return f"{table_root.rstrip('/')}/{name}" if table_root else sinks.run_folder(root, name)
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str, table_root: str | None,
+            partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a report unless its table exists, and read the stored table."""
+    path = _folder(spark, name, table_root)
     return sinks.write_if_absent(df, path, partition_by).select(*df.columns)
 
 
-def app_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+def app_measurements(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """App speed tests, one per id, with school, local time features, Mbps/GB units and payload fields.
 
     Stored once (write if absent); `Inputs.app()` gives the same rows lazily.
     """
-    return _stored(spark, Inputs(spark, source_dir).app(), "app_measurements")
+    return _stored(spark, Inputs(spark, source_dir).app(), "app_measurements", table_root)
 
 
-def mlab_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+def mlab_measurements(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """M-Lab speed tests matched to schools by client country and government id, normalized like app tests.
 
     Stored once (write if absent); `Inputs.mlab()` gives the same rows lazily.
     """
-    return _stored(spark, Inputs(spark, source_dir).mlab(), "mlab_measurements")
+    return _stored(spark, Inputs(spark, source_dir).mlab(), "mlab_measurements", table_root)
 
 
-def measurement_data(spark: SparkSession, source_dir: str) -> DataFrame:
+def measurement_data(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """Consolidated test fact: app and M-Lab tests with admin areas and cleaned ISP names.
 
     Stored partitioned by UTC date, so date-bounded readers prune partitions;
     `measurement_data_frame` gives the same rows lazily.
     """
-    return _stored(spark, Inputs(spark, source_dir).fact(), "measurement_data", ("date",))
+    return _stored(spark, Inputs(spark, source_dir).fact(), "measurement_data", table_root, ("date",))
 
 
 def measurement_data_frame(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,9 +117,9 @@ def payload_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return meas.payload_fields(SourceTables(spark, source_dir).speed_tests())
 
 
-def valid_test_checker(spark: SparkSession, source_dir: str) -> DataFrame:
+def valid_test_checker(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """NDT quality flags, verdicts and ordered failure reasons per test, stored once (write if absent)."""
-    return _stored(spark, Inputs(spark, source_dir).checks(), "valid_test_checker")
+    return _stored(spark, Inputs(spark, source_dir).checks(), "valid_test_checker", table_root)
 
 
 def valid_test_checker_frame(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,19 +146,19 @@ def measurement_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- master and versions ----------------------------------------------------
 
-def country_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+def country_versions(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """Latest master version per country, stored once (write if absent) and read back."""
     result = master_plan.country_versions(SourceTables(spark, source_dir).table_commits())
-    path = sinks.run_folder(storage_root(spark), "country_versions")
+    path = _folder(spark, "country_versions", table_root)
     return sinks.write_if_absent(result, path).select(*master_plan.VERSION_COLUMNS)
 
 
-def school_master_build(spark: SparkSession, source_dir: str) -> DataFrame:
+def school_master_build(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """School dimension, written once for reuse by later jobs."""
     t = SourceTables(spark, source_dir)
     dim = master_plan.school_master_build(t.school_master(), t.countries(),
                                           master_plan.country_versions(t.table_commits()))
-    path = sinks.run_folder(storage_root(spark), "school_master")
+    path = _folder(spark, "school_master", table_root)
     return sinks.write_if_absent(dim, path).select(*master_plan.MASTER_COLUMNS)
 
 
@@ -166,7 +176,8 @@ def ping_daily(spark: SparkSession, source_dir: str, start: str = "2025-05-01",
     i = Inputs(spark, source_dir)
     daily_lookup = lookup_plan.school_lookup(i.t.schools(), i.t.countries(), i.t.country_zones(),
                                              live_only=False, zone_by_name=False)
-    return pings_plan.ping_daily(i.t.pings(), i.app(), daily_lookup, start, as_of)
+    recent = i.t.speed_tests().where(F.col("created_at") > timefns.ts_lit(start))  # copies of a test share their time
+    return pings_plan.ping_daily(i.t.pings(), meas.app_measurements(recent, i.lookup()), daily_lookup, start, as_of)
 
 
 def country_daily_uptime(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,10 +223,11 @@ def since_first_ping(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- consistency --------------------------------------------------------------
 
-def consistency_history(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def consistency_history(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                        table_root: str | None = None) -> DataFrame:
     """Backfill of the weekly score table, created fresh (fails if the table exists)."""
     hist = cons.consistency_history(Inputs(spark, source_dir).app(), as_of)
-    path = sinks.run_folder(storage_root(spark), "consistency_history")
+    path = _folder(spark, "consistency_history", table_root)
     return sinks.write_new(hist, path, ["snapshot_date"]).select(*cons.HISTORY_COLUMNS)
 
 
@@ -515,56 +527,59 @@ def school_scorecard(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_
 
 # --- stored tables: loading, merging, refreshing -------------------------------------
 
-def ingest_speed_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_speed_tests(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """Clean, date-partitioned test table plus a quarantine of unusable rows."""
-    folder = sinks.run_folder(storage_root(spark), "speed_tests")
+    folder = _folder(spark, "speed_tests", table_root)
     return ingest.ingest_speed_tests(SourceTables(spark, source_dir).speed_tests(),
                                      f"{folder}/clean", f"{folder}/quarantine")
 
 
-def ingest_pings(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_pings(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """Ping table partitioned by event date, built by upsert on id."""
-    folder = sinks.run_folder(storage_root(spark), "pings")
+    folder = _folder(spark, "pings", table_root)
     return ingest.ingest_pings(SourceTables(spark, source_dir).pings(), folder)
 
 
-def upsert_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_registrations(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """Current device table merged from the registrations."""
-    folder = sinks.run_folder(storage_root(spark), "devices")
+    folder = _folder(spark, "devices", table_root)
     return ingest.upsert_registrations(SourceTables(spark, source_dir).registrations(), folder)
 
 
-def refresh_measurement_data(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_measurement_data(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """The stored measurement fact refreshed with the tests in `source_dir`."""
     i = Inputs(spark, source_dir)
-    folder = sinks.run_folder(storage_root(spark), "measurement_data")
+    folder = _folder(spark, "measurement_data_refreshed", table_root)
     stored = ingest.refresh_measurement_data(i.t.speed_tests(), i.lookup(), i.t.school_master(), folder)
     return stored.select("id", "school_id_global", "date", "created_at", "download_mbps", "source_type")
 
 
-def consistency_append(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Seed a history store with every snapshot before the last Monday, then append that Monday."""
+def consistency_append(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                        table_root: str | None = None) -> DataFrame:
+    """Append the last Monday to the stored weekly history; a missing one is first built up to the Monday before."""
     app = Inputs(spark, source_dir).app()
     last = timefns.as_date(as_of) - _dt.timedelta(days=timefns.as_date(as_of).weekday())
-    folder = sinks.run_folder(storage_root(spark), "consistency_history")
-    seed = cons.backfill_with_previous(app, (last - _dt.timedelta(days=7)).isoformat())
-    sinks.write_new(seed, folder, ["snapshot_date"])
+    folder = _folder(spark, "consistency_weekly", table_root)
+    if not sinks.table_exists(spark, folder):
+        seed = cons.backfill_with_previous(app, (last - _dt.timedelta(days=7)).isoformat())
+        sinks.write_new(seed, folder, ["snapshot_date"])
     return cons.consistency_append(app, folder, last.isoformat())
 
 
 # --- streaming -------------------------------------------------------------------------
 
-def stream_valid_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_valid_tests(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """Streaming test checker: judge each arriving test once and append its verdict."""
-    folder = sinks.run_folder(storage_root(spark), "stream_valid_tests")
-    return valid_stream.run_valid_tests_stream(spark, source_dir, f"{folder}/table", f"{folder}/checkpoint")
+    folder = _folder(spark, "stream_valid_tests", table_root)
+    return valid_stream.run_valid_tests_stream(spark, f"{source_dir}/speed_tests.parquet", f"{folder}/table",
+                                               f"{folder}/checkpoint")
 
 
-def stream_ping_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_ping_hourly(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """Streaming hourly ping uptime absorbing late and repeated pings."""
-    folder = sinks.run_folder(storage_root(spark), "stream_ping_hourly")
+    folder = _folder(spark, "stream_ping_hourly", table_root)
     lookup = Inputs(spark, source_dir).lookup()
-    return ping_stream.run_ping_hourly_stream(spark, source_dir, lookup, f"{folder}/slices",
+    return ping_stream.run_ping_hourly_stream(spark, f"{source_dir}/pings.parquet", lookup, f"{folder}/slices",
                                               f"{folder}/checkpoint")
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolpulse.operators.core import distinct_by_id
 from schoolpulse.plans import measurements as meas
 from schoolpulse.plans.devices import registration_date
 from schoolpulse.sources import schemas, sinks
@@ -36,24 +35,20 @@ PERSONAL_COLUMNS = ("installed_path", "windows_username", "wifi_connections")
 
 def ingest_speed_tests(raw: DataFrame, clean_path: str, quarantine_path: str,
                        drop_personal: bool = False) -> DataFrame:
-    """Split raw tests into a clean table (partitioned by UTC date) and a quarantine.
+    """Merge raw tests into a clean table and a quarantine, both partitioned by UTC date.
 
-    One row per distinct id; every id lands in exactly one of the two tables.
+    Tests of earlier batches stay. One row per distinct id; every id lands in exactly one of the two tables.
     JSON payloads are kept as text.  `drop_personal=True` blanks the install
     path, the OS user name and the Wi-Fi network list before anything is
     stored.  Returns the stored clean table.
     """
-    tests = distinct_by_id(raw.select(*schemas.SPEED_TESTS.fieldNames())) \
-        .withColumn("_reason", quarantine_reason())
+    tests = raw.select(*schemas.SPEED_TESTS.fieldNames(), quarantine_reason().alias("reason"),
+                       F.to_date("created_at").alias("date"))
     if drop_personal:
         for name in PERSONAL_COLUMNS:
             tests = tests.withColumn(name, F.lit(None).cast("string"))
-    tests = sinks.cut_lineage(tests)
-    clean = tests.where(F.col("_reason").isNull()).drop("_reason") \
-                 .withColumn("date", F.to_date("created_at"))
-    sinks.overwrite_partitions(clean, clean_path, ["date"])
-    (tests.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-          .write.mode("overwrite").parquet(quarantine_path))
+    sinks.upsert_by_key(tests.where(F.col("reason").isNull()).drop("reason"), clean_path, ["id"], ["date"])
+    sinks.upsert_by_key(tests.where(F.col("reason").isNotNull()), quarantine_path, ["id"], ["date"])
     return sinks.read_table(raw.sparkSession, clean_path)
 
 
@@ -112,18 +107,23 @@ def upsert_registrations(batch: DataFrame, table_root: str, buckets: int = 16) -
     return sinks.read_table(spark, current_path).select(*DEVICE_COLUMNS)
 
 
-REFRESH_KEYS = ["id", "school_id_global"]
-
-
 def refresh_measurement_data(batch: DataFrame, lookup: DataFrame, master: DataFrame,
                              table_path: str) -> DataFrame:
-    """Fold a batch of raw tests into the stored measurement fact (partitioned by date).
+    """Fold a batch of raw tests into the stored measurement fact (partitioned by the UTC date of the test).
 
-    The batch is normalized exactly as the full build does, then upserted by
-    (id, school) into the date partitions it touches; other dates stay as
-    they are.  Exact repeats, in the batch or against stored rows, count once.
+    The batch is normalized exactly as the full build does. Its rows replace
+    all stored rows of the same ids, so a test that finds its school only later
+    does not stay in the table without one. Only dates with tests in the batch
+    are read and rewritten.
     """
-    fact = meas.measurement_data(meas.app_measurements(batch, lookup),
-                                 meas.mlab_measurements(batch, lookup), master)
-    sinks.upsert_by_key(fact, table_path, REFRESH_KEYS, ["date"])
-    return sinks.read_table(batch.sparkSession, table_path).select(*meas.FACT_COLUMNS)
+    spark = batch.sparkSession
+    fact = (meas.measurement_data(meas.app_measurements(batch, lookup), meas.mlab_measurements(batch, lookup), master)
+            .withColumn("created_date", F.to_date("created_at")))
+    if sinks.table_exists(spark, table_path):
+        fact = sinks.cut_lineage(fact)
+        stored = sinks.read_table(spark, table_path).select(*fact.columns)
+        kept = (stored.join(fact.select("created_date").distinct(), "created_date", "left_semi")
+                      .join(fact.select("id").distinct(), "id", "left_anti").select(*fact.columns))
+        fact = sinks.cut_lineage(fact.unionByName(kept))
+    sinks.overwrite_partitions(fact, table_path, ["created_date"])
+    return sinks.read_table(spark, table_path).select(*meas.FACT_COLUMNS)

@@ -137,13 +137,16 @@ def benchmark_compliance_by_country(qos: DataFrame, master: DataFrame,
 
 
 def source_reconciliation(app: DataFrame, qos: DataFrame) -> DataFrame:
-    """Per feed country: schools seen by the app only, the feeds only, or both."""
+    """Per feed country: schools seen by the app only, the feeds only, or both.
+
+    Schools match by id; one that a feed knows counts for the feed's country.
+    """
     app_set = (app.where(F.col("school_id_global").isNotNull())
-                  .select(F.col("iso3_code").alias("country"), "school_id_global").distinct())
+                  .groupBy("school_id_global").agg(F.min("iso3_code").alias("_app_country")))
     feed_set = (qos.where(F.col("school_id_global").isNotNull())
                    .select("country", "school_id_global").distinct())
-    both = reconcile_sources(app_set, feed_set, ["country", "school_id_global"],
-                             ("both", "app_only", "feed_only"))
+    both = (reconcile_sources(app_set, feed_set, ["school_id_global"], ("both", "app_only", "feed_only"))
+            .withColumn("country", F.coalesce("country", "_app_country")))
     counts = (both.groupBy("country")
                   .agg(F.count_if(F.col("source") == "both").alias("both"),
                        F.count_if(F.col("source") == "app_only").alias("app_only"),

@@ -76,6 +76,16 @@ def tables(spark: SparkSession, base_dir: str) -> SourceTables:
     return SourceTables(spark, base_dir)
 
 
+def one_table(path: str) -> str:
+    """A pattern that matches just `path`.
+
+    A file stream takes a plain path for a folder; a pattern may also name a
+    table stored as a single file.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_tagged(spark: SparkSession, paths_by_tag: Mapping[str, str], schema: T.StructType,
                 tag_column: str = "country_code") -> DataFrame:
     """Read one Parquet dataset per tag (e.g. one per country) as a single tagged input.
@@ -85,7 +95,7 @@ def read_tagged(spark: SparkSession, paths_by_tag: Mapping[str, str], schema: T.
     path of the file it was read from.
     """
     items = [(p.rstrip("/"), tag) for tag, p in paths_by_tag.items()]
-    src = F.col("_metadata.file_path")
+    src = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))  # the column is URI-encoded
     tag = F.lit(None).cast("string")
     for path, name in items:
         tag = F.when(src.contains(path + "/") | src.endswith(path), F.lit(name)).otherwise(tag)

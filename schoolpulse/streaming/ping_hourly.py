@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from schoolpulse.functions import timefns
 from schoolpulse.plans.pings import PINGS_PER_HOUR
 from schoolpulse.sources import schemas, sinks
+from schoolpulse.sources.tables import one_table
 
 DEFAULT_LATENESS = "13 days"
 SLICE = "15 minutes"
@@ -36,13 +37,18 @@ HOURLY_STREAM_COLUMNS = ["school_id_global", "device_id", "local_date_hour", "n"
                          "availability", "missing", "avg_latency"]
 
 
-def read_ping_stream(spark: SparkSession, source_dir: str, file_name: str = "pings.parquet",
-                     max_files_per_trigger: int = 1) -> DataFrame:
-    """Pings as a file stream, a bounded number of files per micro-batch."""
-    return (spark.readStream.schema(schemas.PINGS)
-                 .option("pathGlobFilter", file_name)
-                 .option("maxFilesPerTrigger", max_files_per_trigger)
-                 .parquet(source_dir))
+def read_ping_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pings as a file stream.
+
+    `path` is the table: one file, or a folder of part files that may grow.
+    All files present are one micro-batch unless a limit is given. Set one only
+    for files that hold consecutive times: in a table whose parts each span the
+    whole period, rows of a later part would fall behind the watermark.
+    """
+    reader = spark.readStream.schema(schemas.PINGS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(one_table(path))
 
 
 def slice_counts(pings: DataFrame, lookup: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -84,11 +90,10 @@ def hourly_from_slices(slices: DataFrame, school_hours: tuple[int, int] = (8, 20
                .select(*HOURLY_STREAM_COLUMNS))
 
 
-def run_ping_hourly_stream(spark: SparkSession, source_dir: str, lookup: DataFrame, table_path: str,
-                           checkpoint_path: str, lateness: str = DEFAULT_LATENESS,
-                           file_name: str = "pings.parquet") -> DataFrame:
+def run_ping_hourly_stream(spark: SparkSession, path: str, lookup: DataFrame, table_path: str,
+                           checkpoint_path: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Process all available pings, then stop; returns the hourly report from the stored slices."""
-    query = (slice_counts(read_ping_stream(spark, source_dir, file_name), lookup, lateness)
+    query = (slice_counts(read_ping_stream(spark, path), lookup, lateness)
              .writeStream.outputMode("update")
              .foreachBatch(_upsert_slices(table_path))
              .option("checkpointLocation", checkpoint_path)

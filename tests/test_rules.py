@@ -372,3 +372,23 @@ def test_local_calendar_history_stays_within_bounds(spark, data_root):
     rows = jobs.consistency_history_frame(spark, f"{data_root}/odd", local_dates=True).collect()
     assert rows and all(r.active_weekdays <= r.school_weekdays_in_period for r in rows)
     assert all(r.coverage_rate_pct <= 100 for r in rows)
+
+
+def test_daily_report_joins_tests_and_pings_without_a_device(spark):
+    pings = table(spark, "pings", [
+        {"id": n, "timestamp": utc(2025, 6, 2, 9, n), "created_at": utc(2025, 6, 2, 9, n), "is_connected": True,
+         "global_school_id": "s-utc", "browser_id": b} for n, b in enumerate([None, None, "b1"])])
+    tests = table(spark, "speed_tests", [
+        {"id": n, "global_school_id": "s-utc", "source": "DesktopApp", "created_at": utc(2025, 6, 2, 10), "download": 1000.0,
+         "browser_id": b} for n, b in enumerate([None, "b1", "b2"])])
+    known = lookup(spark)
+    daily = pg.ping_daily(pings, meas.app_measurements(tests, known), known, "2025-05-01", "2025-07-01").collect()
+    assert {(r.device_id, r.pings, r.num_tests) for r in daily} == {(None, 2, 1), ("b1", 1, 1), ("b2", None, 1)}
+
+
+def test_schools_reconcile_by_id_whatever_the_app_country(spark):
+    app = spark.createDataFrame([("a", None), ("b", "KEN"), ("c", "BRA"), ("c", "BRA"), (None, "BRA")], "school_id_global string, iso3_code string")
+    feed = table(spark, "qos_daily", [{"country": "BRA", "school_id_global": s, "school_id_govt": g}
+                                      for s, g in (("a", "1"), ("b", "2"), ("d", "3"), (None, "4"), (None, " 4"), (None, "5"))])
+    found = qos.source_reconciliation(app, feed).collect()
+    assert [(r.country, r.both, r.app_only, r.feed_only, r.feed_unmatched) for r in found] == [("BRA", 2, 1, 1, 2)]

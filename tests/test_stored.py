@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import table, utc
+from schoolpulse import jobs
 from schoolpulse.plans import consistency as cons
 from schoolpulse.plans import ingest
 from schoolpulse.plans import measurements as meas
 from schoolpulse.sources import sinks
+from schoolpulse.sources.tables import read_tagged
 from test_rules import lookup
 
 
@@ -186,3 +188,44 @@ def test_weekly_append_survives_a_stale_state_table(spark, folder):
     cons.append_through(app, path, "2024-01-29")
     stored = sinks.read_table(spark, path).select(*cons.APPEND_COLUMNS)
     assert rows(stored, ["snapshot_date"]) == rows(cons.backfill_with_previous(app, "2024-01-29"), ["snapshot_date"])
+
+
+def test_speed_tests_of_earlier_batches_stay(spark, folder):
+    raw = table(spark, "speed_tests", [
+        {"id": n, "source": "DesktopApp" if n % 3 else "other", "global_school_id": "g", "created_at": utc(2024, 1, 1 + n % 2, n)} for n in range(1, 10)])
+    ingest.ingest_speed_tests(raw.where("id > 4"), f"{folder}/c", f"{folder}/q")
+    clean = ingest.ingest_speed_tests(raw.where("id < 6"), f"{folder}/c", f"{folder}/q")
+    assert [r[0] for r in rows(clean.select("id"), ["id"])] == [1, 2, 4, 5, 7, 8]
+    assert [r[0] for r in rows(spark.read.parquet(f"{folder}/q").select("id"), ["id"])] == [3, 6, 9]
+
+
+def test_refresh_replaces_a_test_that_finds_its_school_later(spark, folder):
+    tests = table(spark, "speed_tests", [
+        {"id": n, "global_school_id": "s-utc", "source": "DesktopApp", "created_at": utc(2024, 1, 1, n)} for n in (1, 2)])
+    master = table(spark, "school_master", [{"school_id_global": "s-utc", "country": "XAA", "admin1": "A"}])
+    found = lookup(spark)
+    first = ingest.refresh_measurement_data(tests, found.limit(0), master, f"{folder}/late")
+    assert first.count() in (0, 2)
+    stored = ingest.refresh_measurement_data(tests.where("id = 2"), found, master, f"{folder}/late")
+    assert stored.where("id = 2").count() == 1 and stored.where("id = 2").first().iso3_code is not None
+
+
+def test_jobs_find_their_table_again(spark, data_root, tmp_path):
+    source, root = f"{data_root}/sf0.001", str(tmp_path / "tables")
+    versions = rows(jobs.country_versions(spark, source, table_root=root), ["country_code"])
+    assert rows(jobs.country_versions(spark, source, table_root=root), ["country_code"]) == versions
+    jobs.consistency_history(spark, source, table_root=root)
+    with pytest.raises(sinks.AnalysisException):
+        jobs.consistency_history(spark, source, table_root=root)
+    weekly = jobs.consistency_append(spark, source, table_root=root).count()
+    assert jobs.consistency_append(spark, source, table_root=root).count() == weekly
+    verdicts = jobs.stream_valid_tests(spark, source, table_root=root).count()
+    assert jobs.stream_valid_tests(spark, source, table_root=root).count() == verdicts > 0
+
+
+def test_tagged_tables_in_folders_with_blanks(spark, tmp_path):
+    paths = {tag: str(tmp_path / f"list of {tag}+%") for tag in ("BRA", "KEN")}
+    for tag, path in paths.items():
+        spark.createDataFrame([(tag,)], "name string").write.parquet(path)
+    found = read_tagged(spark, paths, spark.createDataFrame([], "name string").schema)
+    assert rows(found, ["name"]) == [("BRA", "BRA"), ("KEN", "KEN")]
