@@ -594,3 +594,9 @@ def school_uptime_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
 def provider_feed_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per school and provider: days without feed data inside the feed's span."""
     return qos_plan.provider_feed_gaps(SourceTables(spark, source_dir).qos_daily())
+
+
+def provider_outage_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a provider's feed is silent for a school that still tests with the app."""
+    t = SourceTables(spark, source_dir)
+    return qos_plan.provider_outage_days(t.qos_reports(), t.speed_tests())

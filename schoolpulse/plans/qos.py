@@ -342,3 +342,26 @@ def provider_feed_gaps(qos: DataFrame) -> DataFrame:
                 .select("country", "school_id_govt", "provider", "first_date", "last_date", "active_days",
                         F.col("gap_days").cast("bigint").alias("gap_days"),
                         F.col("longest_gap").cast("bigint").alias("longest_gap")))
+
+
+def provider_outage_days(reports: DataFrame, tests: DataFrame) -> DataFrame:
+    """Days on which a provider reports nothing for a school while the app still tests there.
+
+    A day is an outage if its reports hold no samples at all, or if their best
+    download mean is exactly 0; partly silent days are none. Tests are reduced
+    to one row per school and day before the join.
+    """
+    school = ["country", "school_id_govt"]
+    rows = reports.distinct().withColumn("school_id_govt", _govt())
+    ids = rows.groupBy(*school).agg(F.max("school_id_global").alias("school_id_global")).where("school_id_global is not null")
+    days = (rows.groupBy(*school, "provider", "date")
+                .agg(F.count(F.lit(1)).alias("reports"), F.sum(F.coalesce("count", F.lit(0))).alias("samples"),
+                     F.max("speed_download_mean").alias("_download"))
+                .where("samples = 0 or _download = 0")
+                .withColumn("reason", F.when(F.col("samples") == 0, "no samples").otherwise("no download")))
+    tested = (tests.where((F.col("source") == "DesktopApp") & F.col("global_school_id").isNotNull())
+                   .select("id", "global_school_id", "created_at", "download").dropDuplicates(["id"])
+                   .groupBy(F.col("global_school_id").alias("school_id_global"), F.to_date("created_at").alias("date"))
+                   .agg(F.count(F.lit(1)).alias("app_tests"), (F.avg("download") / 1000).alias("app_download_mbps")))
+    return (days.join(ids, school).join(tested, ["school_id_global", "date"])
+                .select(*school, "provider", "date", "school_id_global", "reports", "samples", "reason", "app_tests", "app_download_mbps"))

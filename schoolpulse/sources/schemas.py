@@ -87,6 +87,11 @@ ROUTER_SAMPLES = _struct(
     ("date", DT), ("timestamp", TS), ("speed_download", D),
 )
 
+QOS_REPORTS = _struct(
+    ("country", S), ("school_id_global", S), ("school_id_govt", S), ("provider", S),
+    ("date", DT), ("timestamp", TS), ("count", L), ("speed_download_mean", D),
+)
+
 TABLES: dict[str, T.StructType] = {
     "countries": COUNTRIES,
     "country_zones": COUNTRY_ZONES,
@@ -100,6 +105,7 @@ TABLES: dict[str, T.StructType] = {
     "speed_tests": SPEED_TESTS,
     "qos_daily": QOS_DAILY,
     "router_samples": ROUTER_SAMPLES,
+    "qos_reports": QOS_REPORTS,
 }
 
 # --- JSON payloads -------------------------------------------------------

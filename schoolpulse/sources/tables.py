@@ -70,6 +70,9 @@ class SourceTables:
     def router_samples(self) -> DataFrame:
         return self.read("router_samples")
 
+    def qos_reports(self) -> DataFrame:
+        return self.read("qos_reports")
+
 
 def tables(spark: SparkSession, base_dir: str) -> SourceTables:
     """Readers for the raw tables in one folder."""
