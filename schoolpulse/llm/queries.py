@@ -48,7 +48,7 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("page_id").cast("long").alias("id"), F.col("url").alias("uri"), F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     folder = run_folder(storage_root(spark), "warc")
     warc.write_archives(warc.mark_revisits(pages), folder, f"{dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}")
-    number = lambda c: F.expr(f"try_cast(regexp_extract({c}, ':([0-9-]+)>', 1) as long)")
+    number = lambda c: F.expr(f"try_cast(regexp_extract({c}, ':([0-9-]+)>', 1) as long)")
     return warc.read_archives(spark, folder).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
 

@@ -25,7 +25,7 @@ def words(*numbers):
 def corpus():
     """Texts made up for the tests: copies, edited copies, moved passages, and odd rows."""
     rng = np.random.default_rng(7)
-    fresh = lambda n: [f"x{v}" for v in rng.integers(0, 10**9, n)]
+    fresh = lambda n: [f"x{v}" for v in rng.integers(0, 10**9, n)]
     base, passage = fresh(120), fresh(45)
     edited = base[:60] + ["other"] + base[61:]
     return [" ".join(base), " ".join(edited), " ".join(base), " ".join(fresh(40) + passage + fresh(30)), " ".join(passage + fresh(25)),
