@@ -55,6 +55,9 @@ class Inputs:
     def mlab(self) -> DataFrame:
         return meas.mlab_measurements(self.t.speed_tests(), self.lookup())
 
+    def measurements(self) -> DataFrame:
+        return meas.all_measurements(self.app(), self.mlab())
+
     def fact(self) -> DataFrame:
         return meas.measurement_data(self.app(), self.mlab(), self.t.school_master())
 
@@ -130,7 +133,7 @@ def valid_test_checker_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 def valid_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each country's tests that pass the quality rules, per source."""
     i = Inputs(spark, source_dir)
-    return quality.valid_share_by_country(i.fact(), i.checks())
+    return quality.valid_share_by_country(i.measurements(), i.checks())
 
 
 def failure_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,7 +362,7 @@ def enrolment_band_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def mng_registered(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Mongolia: which systems (router feed, app, both) monitor each school, with spans."""
     i = Inputs(spark, source_dir)
-    registered = dev.registered_schools(i.t.school_master(), i.fact(), i.t.registrations(), as_of)
+    registered = dev.registered_schools(i.t.school_master(), i.measurements(), i.t.registrations(), as_of)
     return qos_plan.router_vs_app_registered(i.t.router_samples(), registered, i.t.school_master(),
                                              "MNG", as_of)
 
@@ -436,13 +439,13 @@ def appversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 def registered_schools(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per master school: registration, school-time activity, version, install status."""
     i = Inputs(spark, source_dir)
-    return dev.registered_schools(i.t.school_master(), i.fact(), i.t.registrations(), as_of)
+    return dev.registered_schools(i.t.school_master(), i.measurements(), i.t.registrations(), as_of)
 
 
 def registered_devices(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per registered device that has tested: volume and install status."""
     i = Inputs(spark, source_dir)
-    return dev.registered_devices(i.fact(), i.t.registrations(), as_of)
+    return dev.registered_devices(i.measurements(), i.t.registrations(), as_of)
 
 
 def registration_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -473,24 +476,24 @@ def app_version_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_providers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per school: the five most frequent ISPs, ASNs and test servers in school-time tests."""
-    return dev.top_providers(Inputs(spark, source_dir).fact())
+    return dev.top_providers(Inputs(spark, source_dir).measurements())
 
 
 def top_providers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per school: approximate five most frequent ISPs from a frequent-items sketch."""
-    return dev.top_providers_approx(Inputs(spark, source_dir).fact())
+    return dev.top_providers_approx(Inputs(spark, source_dir).measurements())
 
 
 # --- summaries ---------------------------------------------------------------------
 
 def school_daily_speeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per school and day: tests by source and average speeds over both sources."""
-    return summ.school_daily_speeds(Inputs(spark, source_dir).fact())
+    return summ.school_daily_speeds(Inputs(spark, source_dir).measurements())
 
 
 def isp_speed_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per country and ISP: tests, schools served and mean speeds."""
-    return summ.isp_speed_summary(Inputs(spark, source_dir).fact())
+    return summ.isp_speed_summary(Inputs(spark, source_dir).measurements())
 
 
 def school_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -501,12 +504,12 @@ def school_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def wifi_signal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per country and Wi-Fi adapter model: tests, signal quality and download speed."""
     i = Inputs(spark, source_dir)
-    return summ.wifi_signal_summary(i.app(), meas.payload_fields(i.t.speed_tests(), include_model=True))
+    return summ.wifi_signal_summary(meas.app_measurements(i.t.speed_tests(), i.lookup(), include_wifi=True))
 
 
 def server_city_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which test servers each country's tests reach, with volume, latency and share."""
-    return summ.server_city_summary(Inputs(spark, source_dir).fact())
+    return summ.server_city_summary(Inputs(spark, source_dir).measurements())
 
 
 def school_scorecard(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -514,7 +517,7 @@ def school_scorecard(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_
     i = Inputs(spark, source_dir)
     t = i.t
     app = i.app()
-    registered = dev.registered_schools(t.school_master(), i.fact(), t.registrations(), as_of) \
+    registered = dev.registered_schools(t.school_master(), i.measurements(), t.registrations(), as_of) \
         .select("school_id_global", "is_registered", "install_status", "days_since_last", "num_tests")
     return summ.school_scorecard(
         t.school_master(),

@@ -80,16 +80,22 @@ def top_k_maps(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], k:
     return ranked.groupBy(*keys).agg(*aggs)
 
 
-def left_join_keyed(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str | Column, str]],
-                    salt: str = "id") -> DataFrame:
-    """Left join on equal keys that does not pile keyless rows into one task.
+def join_keyed(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str | Column, str]],
+               how: str = "left", salt: str = "id") -> DataFrame:
+    """Left or inner join on equal keys that piles neither keyless rows nor a hot key into one task.
 
     A NULL key never matches, yet in a shuffle join all such rows hash to the
     same partition; when many rows lack a key (tests without a school, for
     instance) that one task would get them all.  Here the first join key is
     prefixed on both sides: matchable rows get "\\x01" + key, keyless rows get
     "\\x00" + their own `salt` value.  The prefixes differ, so keyless rows
-    still never match, but they now spread over partitions by their salt.
+    still never match, but they now spread over partitions by their salt.  An
+    inner join drops them before the shuffle.
+
+    The prefixed key also keeps the planner from aggregating by the plain key
+    right where the join left its rows.  An aggregation above combines its rows
+    per task and then shuffles them, which lets adaptive execution split the
+    partition of a hot key.
     `pairs` lists (left key expression, right key column).
     """
     lkeys = [F.col(k) if isinstance(k, str) else k for k, _ in pairs]
@@ -103,9 +109,10 @@ def left_join_keyed(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str
             [F.col(r).cast("string") for _, r in pairs[1:]]
     lnames = [f"_lk{i}" for i in range(len(pairs))]
     rnames = [f"_rk{i}" for i in range(len(pairs))]
-    lft = left.select("*", *[c.alias(n) for c, n in zip(lcols, lnames)])
+    kept = left.where(has_key) if how == "inner" else left
+    lft = kept.select("*", *[c.alias(n) for c, n in zip(lcols, lnames)])
     rgt = right.select("*", *[c.alias(n) for c, n in zip(rcols, rnames)])
     cond = F.col(lnames[0]) == F.col(rnames[0])
     for ln, rn in zip(lnames[1:], rnames[1:]):
         cond = cond & (F.col(ln) == F.col(rn))
-    return lft.join(rgt, cond, "left").drop(*lnames, *rnames)
+    return lft.join(rgt, cond, how).drop(*lnames, *rnames)

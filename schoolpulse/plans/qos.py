@@ -186,7 +186,7 @@ def feed_registered(master: DataFrame, qos: DataFrame, country: str = "BRA", as_
     Feed-only schools (no master row) are dropped, as the report is about
     master schools.
     """
-    span = (qos.where(F.col("country") == country).distinct()
+    span = (qos.where(F.col("country") == country)
                .groupBy(_govt().alias("_f_govt"))
                .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                     F.count_distinct("date").alias("active_days")))
@@ -280,7 +280,6 @@ def router_vs_app_registered(router_samples: DataFrame, registered: DataFrame, m
     """Which systems monitor each school: router feed, app, or both; one row per router."""
     routers = (router_samples.where(F.col("speed_download").isNotNull() &
                                     F.col("school_id_global").isNotNull())
-                             .distinct()
                              .groupBy("school_id_global", "device_id")
                              .agg(F.min("date").alias("router_first_date"),
                                   F.max("date").alias("router_last_date"),

@@ -4,7 +4,8 @@ Per direction (download = S2C, upload = C2S) a test is judged on its final
 server snapshot: missing snapshot -> 'test incomplete'; bytes acked below the
 minimum -> 'insufficient data'; elapsed time below or above the bounds ->
 'test too short' / 'test too long'.  A NULL byte count or elapsed time passes.
-Everything is a narrow projection: no shuffle beyond deduplication by id.
+Everything is a narrow projection but the deduplication by id, which shuffles
+the flags of a test and not its payload.
 """
 
 from __future__ import annotations
@@ -50,17 +51,18 @@ def _joined_or_null(parts: list[Column]) -> Column:
     return F.nullif(F.concat_ws(", ", *parts), F.lit(""))
 
 
-def judge_tests(tests: DataFrame, rules: NdtRules = NdtRules()) -> DataFrame:
-    """Flags, verdicts and ordered reasons for tests that carry `id`, `source` and `results`."""
+def _flagged(tests: DataFrame, rules: NdtRules) -> DataFrame:
+    """The rules each test breaks, by direction."""
     res = payloads.ndt_results("results")
     dl = _direction_flags(F.col("_res"), "S2C", rules)
     ul = _direction_flags(F.col("_res"), "C2S", rules)
-    out = tests.select("id", "source", res.alias("_res"))
-    for name, expr in dl.items():
-        out = out.withColumn(f"dl_{name}", expr)
-    for name, expr in ul.items():
-        out = out.withColumn(f"ul_{name}", expr)
+    return tests.select("id", "source", res.alias("_res")).select(
+        "id", "source", *[expr.alias(f"dl_{name}") for name, expr in dl.items()],
+        *[expr.alias(f"ul_{name}") for name, expr in ul.items()])
 
+
+def _judged(flagged: DataFrame, rules: NdtRules) -> DataFrame:
+    """Verdicts and ordered reasons from the flags."""
     def any_flag(prefix: str) -> Column:
         cols = [F.col(f"{prefix}_{n}") for n, _ in _FLAGS]
         return cols[0] | cols[1] | cols[2] | cols[3]
@@ -79,7 +81,7 @@ def judge_tests(tests: DataFrame, rules: NdtRules = NdtRules()) -> DataFrame:
         overall.append(F.when(d & u, F.lit(f"{bare} (download & upload)"))
                         .when(d, F.lit(f"{bare} (download)"))
                         .when(u, F.lit(f"{bare} (upload)")))
-    return (out
+    return (flagged
             .withColumn("dl_status", F.when(any_flag("dl"), "fail").otherwise("pass"))
             .withColumn("ul_status", F.when(any_flag("ul"), "fail").otherwise("pass"))
             .withColumn("test_status", F.when(any_flag("dl") | any_flag("ul"), "fail").otherwise("pass"))
@@ -89,11 +91,15 @@ def judge_tests(tests: DataFrame, rules: NdtRules = NdtRules()) -> DataFrame:
             .select(*CHECK_COLUMNS))
 
 
+def judge_tests(tests: DataFrame, rules: NdtRules = NdtRules()) -> DataFrame:
+    """Flags, verdicts and ordered reasons for tests that carry `id`, `source` and `results`."""
+    return _judged(_flagged(tests, rules), rules)
+
+
 def valid_test_checker(speed_tests: DataFrame, rules: NdtRules = NdtRules()) -> DataFrame:
     """One verdict row per distinct app or M-Lab test id."""
-    tests = distinct_by_id(speed_tests.where(F.col("source").isin(APP_SOURCE, MLAB_SOURCE))
-                                      .select("id", "source", "results"))
-    return judge_tests(tests, rules)
+    tests = speed_tests.where(F.col("source").isin(APP_SOURCE, MLAB_SOURCE))
+    return _judged(distinct_by_id(_flagged(tests, rules)), rules)
 
 
 def valid_share_by_country(fact: DataFrame, checks: DataFrame) -> DataFrame:

@@ -43,14 +43,14 @@ def school_hour_profile(app: DataFrame) -> DataFrame:
                 .select("iso3_code", "day_name", "local_hour", "tests", "schools", "within_hours"))
 
 
-def wifi_signal_summary(app: DataFrame, payload: DataFrame) -> DataFrame:
-    """Per country and Wi-Fi adapter model: tests, mean quality and signal, mean download."""
-    wifi = payload.select(F.col("id").alias("_pid"), "wifi_model", "wifi_quality", "wifi_signal")
-    rows = (app.select("id", "iso3_code", "download_mbps")
-               .join(wifi, F.col("id") == F.col("_pid"), "inner")
-               .where(F.col("wifi_model").isNotNull()))
-    return (rows.groupBy("iso3_code", F.col("wifi_model").alias("model"))
-                .agg(F.count_distinct("id").alias("tests"),
+def wifi_signal_summary(app: DataFrame) -> DataFrame:
+    """Per country and Wi-Fi adapter model: tests, mean quality and signal, mean download.
+
+    Expects app tests, one row per id, that carry their Wi-Fi fields.
+    """
+    return (app.where(F.col("wifi_model").isNotNull())
+               .groupBy("iso3_code", F.col("wifi_model").alias("model"))
+               .agg(F.count(F.lit(1)).alias("tests"),
                      F.avg("wifi_quality").alias("avg_quality"),
                      F.avg("wifi_signal").alias("avg_signal"),
                      F.avg("download_mbps").alias("avg_download_mbps")))

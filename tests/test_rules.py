@@ -305,11 +305,11 @@ def test_realtime_day_without_connected_school_is_one_row(spark):
 
 
 def test_keyless_rows_skip_the_join_but_are_kept(spark):
-    from schoolpulse.operators.core import left_join_keyed
+    from schoolpulse.operators.core import join_keyed
 
     left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None), (5, "zz")], "id long, k string")
     right = spark.createDataFrame([("a", 10), ("b", 20), ("b", 21)], "rk string, v int")
-    got = sorted((r.id, r.v) for r in left_join_keyed(left, right, [("k", "rk")]).collect())
+    got = sorted((r.id, r.v) for r in join_keyed(left, right, [("k", "rk")]).collect())
     assert got == [(1, 10), (2, None), (3, 20), (3, 21), (4, None), (5, None)]
 
 
