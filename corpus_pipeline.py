@@ -14,7 +14,7 @@ from schoolpulse.llm.decontaminate import leaked_items
 from schoolpulse.llm.language_id import UNKNOWN, detect, train
 from schoolpulse.llm.near_dedup import near_duplicates
 from schoolpulse.llm.queries import tokenizer_definition
-from schoolpulse.llm.substring_dedup import repeated_words
+from schoolpulse.llm.substring_dedup import without_repeats
 from schoolpulse.session import storage_root
 from schoolpulse.sources.sinks import run_folder
 
@@ -37,12 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages that stand earlier in the corpus out of the texts; documents of nothing else go."""
-    cut = (repeated_words(docs).where("n_removed > 0").dropDuplicates(["id"])
-           .select(F.col("id").alias("doc_id"), F.col("kept").alias("_kept")))
-    text = F.coalesce("_kept", "text")
-    return (docs.join(cut, "doc_id", "left").where("_kept is null or _kept != ''")
-            .withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.char_length("_kept")).cast(docs.schema["n_chars"].dataType))
-            .withColumn("text", text).select(*docs.columns))
+    left = without_repeats(docs).where("n_removed = 0 or text != ''")
+    length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    return left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ PLAIN, REPEATED, SPLIT, WITNESS = range(4)
 """What a batch knows of a block: nothing; that it repeats; that its windows need a look; a copy of such a row."""
 MANY = 4
 """Different blocks with one seed in a batch from which on their windows are looked up at once."""
+MOST_ROWS = 512
+"""Texts put together at once."""
 _OTHER = 0xC2B2AE3D27D4EB4F | 1
 
 
@@ -43,13 +46,47 @@ def repeated_words(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
     must be copies of one text and get equal results; a row without an id is
     returned whole and is no source for others.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    found = _with_repeats(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), window)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), MOST_ROWS):
+                yield _kept(batch.slice(at, MOST_ROWS), window)
+
+    return found.mapInArrow(keep, "id long, n_words long, n_removed long, kept string")
+
+
+def without_repeats(docs: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of `docs` with repeated words taken out of their texts, and `n_removed`, their number.
+
+    The words that go are those of `repeated_words`. All other columns stay,
+    and so does, with its white space, a text that repeats nothing.
+    """
+    others = F.struct(*[F.col(c) for c in docs.columns if c != text_column])
+    found = _with_repeats(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), others.alias("others")), window)
+    schema = found.select("others", F.lit(0).cast("long").alias("n_removed"), "text").schema
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), MOST_ROWS):
+                part = batch.slice(at, MOST_ROWS)
+                left, text = _kept(part, window), part.column("text")
+                changed = pc.greater(left.column("n_removed"), 0)
+                text = pc.if_else(changed, left.column("kept").cast(text.type), text)
+                yield pa.RecordBatch.from_arrays([part.column("others"), left.column("n_removed"), text], ["others", "n_removed", "text"])
+
+    columns = [F.col("text").alias(c) if c == text_column else F.col("others").getField(c).alias(c) for c in docs.columns]
+    return found.mapInArrow(cut, schema).select(*columns, "n_removed")
+
+
+def _with_repeats(texts: DataFrame, window: int) -> DataFrame:
+    """`texts` with the places of their repeats: whole blocks in `marks`, single windows in `starts`."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _blocks(batch, window)
 
-    rows = texts.where("id is not null").mapInArrow(blocks, "seed long, context long, id long, start int, windows int, kind int")
+    rows = texts.where("id is not null").select("id", "text").mapInArrow(blocks, "seed long, context long, id long, start int, windows int, kind int")
     alike, same = Window.partitionBy("seed"), Window.partitionBy("seed", "context").orderBy("id", "start")
     marks = (rows.withColumn("differ", F.min("context").over(alike) != F.max("context").over(alike))
              .withColumn("place", F.rank().over(same))
@@ -62,18 +99,13 @@ def repeated_words(docs: DataFrame, window: int = 20, id_column: str = "doc_id",
         for batch in batches:
             yield _windows(batch, window)
 
-    # No filter here: it would turn the join into another one, and the texts would be shuffled twice.
-    needed = marked.select("id", "marks", F.expr("if(exists(marks, m -> not m.whole), text, null)").alias("text"))
+    # No filter and all columns here: else the join would be another one, and the texts would be shuffled twice.
+    needed = marked.select(*[c for c in marked.columns if c != "text"], F.expr("if(exists(marks, m -> not m.whole), text, null)").alias("text"))
     single = needed.mapInArrow(windows, "hash long, other long, id long, start int, known boolean")
     again = (single.withColumn("place", F.rank().over(Window.partitionBy("hash", "other").orderBy("id", "start")))
              .where("known or place > 1").groupBy("id").agg(F.collect_list("start").alias("starts")))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                yield _kept(batch.slice(at, 512), window)
-
-    return marked.join(again, "id", "left").mapInArrow(keep, "id long, n_words long, n_removed long, kept string")
+    return marked.join(again, "id", "left")
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -144,7 +176,7 @@ def _rows(seed, context, ids, start, count, kind) -> pa.RecordBatch:
 def _flat_marks(column: pa.Array) -> tuple[np.ndarray, ...]:
     """Row, start, windows and whole of all marks of a batch."""
     marks = column.flatten()
-    row = np.repeat(np.arange(len(column)), np.nan_to_num(np.array(pa.compute.list_value_length(column).to_numpy(zero_copy_only=False), float)).astype(int))
+    row = np.repeat(np.arange(len(column)), np.nan_to_num(np.array(pc.list_value_length(column).to_numpy(zero_copy_only=False), float)).astype(int))
     return (row, *(marks.field(n).to_numpy(zero_copy_only=False) for n in ("start", "windows", "whole")))
 
 

@@ -12,7 +12,7 @@ from schoolpulse.llm.components import connected_components
 from schoolpulse.llm.decontaminate import leaked_items, tiles
 from schoolpulse.llm.hidden_markov import score_texts
 from schoolpulse.llm.near_dedup import bag_minhash, near_duplicates
-from schoolpulse.llm.substring_dedup import repeated_words
+from schoolpulse.llm.substring_dedup import repeated_words, without_repeats
 
 # Extra columns bear the names that the operators use inside.
 SCHEMA = "doc_id long, text string, id string, hash string, marks string, band int, kept string"
@@ -100,6 +100,21 @@ def test_repeated_rows_and_missing_ids_count_once(spark):
     assert sorted((r.id or 0, r.n_removed) for r in found) == [(0, 0), (5, 0), (5, 0), (9, 40)]
 
 
+def test_texts_are_cut_in_place(spark, docs):
+    expected = {r.id: r for r in repeated_words(docs).collect()}
+    left = without_repeats(docs.withColumn("band", F.col("doc_id").cast("int")))
+    assert left.columns == [*docs.columns, "n_removed"]
+    found = {r.doc_id: r for r in left.collect()}
+    assert len(found) == len(corpus())
+    for number, text in enumerate(corpus()):
+        row = found[number]
+        assert row.band == number and row.id is None and row.n_removed == expected[number].n_removed
+        assert row.text == (expected[number].kept if row.n_removed else text)
+    rows = spark.createDataFrame([(None, " a  b "), (None, None), (5, words(*range(40))), (5, words(*range(40)))], "doc_id long, text string")
+    assert sorted(map(str, without_repeats(rows).drop("n_removed").collect())) == sorted(map(str, rows.collect()))
+    assert without_repeats(docs.limit(0)).count() == 0
+
+
 def test_leaks_are_found_in_any_order_and_case(spark):
     item = words(*range(40))
     moved = words(*range(20, 40)) + " between them. " + words(*range(20)).upper().replace(" ", ", ")
