@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolpulse.llm.bpe import decode_tokens, encode_texts
+from schoolpulse.llm.bpe import encode_texts
 from schoolpulse.llm.decontaminate import leaked_items
 from schoolpulse.llm.language_id import UNKNOWN, detect, train
 from schoolpulse.llm.near_dedup import near_duplicates
@@ -51,8 +51,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text (little-endian, 32 bits each), their number, and whether they decode to the text."""
     definition = tokenizer_definition()
-    coded = encode_texts(docs.select("doc_id", "lang", "source", "text"), definition)
-    return decode_tokens(coded, definition).select(
+    coded = encode_texts(docs.select("doc_id", "lang", "source", "text"), definition, decoded="decoded")
+    return coded.select(
         "doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 

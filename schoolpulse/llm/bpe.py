@@ -154,13 +154,19 @@ def tokenizer(definition: str) -> ByteBpe:
     return ByteBpe(definition)
 
 
-def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Add the binary column `ids`: the tokens of `text` as little-endian 32-bit integers.
 
     All other columns stay. A null text is an empty one and has no tokens; the
-    contents of special tokens in a text become those tokens.
+    contents of special tokens in a text become those tokens. With `decoded`,
+    a column of that name holds the text decoded from the tokens: the same
+    worker does both, where a `decode_tokens` behind this would need a second
+    worker with a tokenizer of its own.
     """
-    schema = docs.drop(ids).withColumn(ids, F.lit(b"")).schema
+    docs = docs.drop(ids, *([decoded] if decoded else []))
+    schema = docs.withColumn(ids, F.lit(b"")).schema
+    if decoded:
+        schema = schema.add(decoded, "string")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(definition)
@@ -168,9 +174,13 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 texts = ["" if t is None else t for t in part.column(text).to_pylist()]
-                yield part.append_column(ids, pa.array(bpe.encode(texts), pa.binary()))
+                coded = bpe.encode(texts)
+                part = part.append_column(ids, pa.array(coded, pa.binary()))
+                if decoded:
+                    part = part.append_column(decoded, pa.array([bpe.decode(np.frombuffer(b, "<u4")) for b in coded], pa.string()))
+                yield part
 
-    return docs.drop(ids).mapInArrow(encode, schema)
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_tokens(tokens: DataFrame, definition: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

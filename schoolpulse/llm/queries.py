@@ -70,8 +70,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document with digests of its tokens and of the text decoded from them."""
     definition = tokenizer_definition()
-    coded = bpe.encode_texts(read(spark, source_dir, "documents").select("doc_id", "text"), definition).drop("text")
-    return bpe.decode_tokens(coded, definition).select(
+    coded = bpe.encode_texts(read(spark, source_dir, "documents").select("doc_id", "text"), definition, decoded="decoded")
+    return coded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

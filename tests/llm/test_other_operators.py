@@ -97,6 +97,8 @@ def test_tokens_equal_the_tokenizer_and_decode(spark):
     docs = spark.createDataFrame([(n, t, "x") for n, t in enumerate([*texts, None])], "doc_id long, text string, decoded string")
     definition = queries.tokenizer_definition(path)
     found = {r.doc_id: r for r in bpe.decode_tokens(bpe.encode_texts(docs, definition), definition).collect()}
+    at_once = bpe.encode_texts(docs, definition, decoded="decoded").select("doc_id", "token_ids", "decoded").collect()
+    assert {r.doc_id: (r.token_ids, r.decoded) for r in at_once} == {n: (r.token_ids, r.decoded) for n, r in found.items()}
     own = tokenizers.Tokenizer.from_file(path)
     for n, text in enumerate([*texts, ""]):
         assert np.frombuffer(found[n].token_ids, "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
