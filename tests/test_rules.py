@@ -392,3 +392,65 @@ def test_schools_reconcile_by_id_whatever_the_app_country(spark):
                                       for s, g in (("a", "1"), ("b", "2"), ("d", "3"), (None, "4"), (None, " 4"), (None, "5"))])
     found = qos.source_reconciliation(app, feed).collect()
     assert [(r.country, r.both, r.app_only, r.feed_only, r.feed_unmatched) for r in found] == [("BRA", 2, 1, 1, 2)]
+
+
+def june(day):
+    return dt.date(2025, 6, day)
+
+
+def test_feed_coverage_gaps_and_registration(spark):
+    rows = [("p1", "1", 1), ("p1", " 1", 2), ("p1", "1", 5), ("p1", "1", 5), ("p1", "1", 9), ("p2", "9", 3)]
+    feed = table(spark, "qos_daily", [{"country": "BRA", "provider": p, "school_id_govt": g, "date": june(d)} for p, g, d in rows])
+    covered = {(r.country, r.provider, r.schools, r.first_date, r.last_date) for r in qos.provider_coverage(feed).collect()}
+    assert covered == {("BRA", "p1", 1, june(1), june(9)), ("BRA", "p2", 1, june(3), june(3)), ("BRA", "all", 2, june(1), june(9))}
+    gaps = {r.provider: (r.active_days, r.gap_days, r.longest_gap) for r in qos.provider_feed_gaps(feed).collect()}
+    assert gaps == {"p1": (4, 5, 3), "p2": (1, 0, 0)}
+    master = table(spark, "school_master", [
+        {"country": "BRA", "school_id_global": "a", "school_id_govt": "1 ", "download_speed_benchmark": 20.0},
+        {"country": "BRA", "school_id_global": "b", "school_id_govt": "2"}, {"country": "KEN", "school_id_global": "c", "school_id_govt": "1"}])
+    found = {(r.school_id_global, r.benchmark, r.last_date, r.active_days, r.days_since_last, r.provider_registered)
+             for r in qos.feed_registered(master, feed).collect()}
+    assert found == {("a", 20.0, june(9), 4, 22, "Yes"), ("b", 50.0, None, None, None, "No")}
+
+
+def test_registered_devices_that_test(spark):
+    at, later = utc(2025, 6, 20, 9), utc(2025, 6, 29, 9)
+    fact = spark.createDataFrame(
+        [("s", "b1", at, at, "app"), ("s", "b1", at, at, "app"), ("s", "b1", later, later, "Mlab"), ("s", "b2", at, at, "app"), ("s", None, at, at, "app")],
+        "school_id_global string, device_id string, local_ts timestamp_ntz, created_at timestamp, source_type string")
+    regs = table(spark, "registrations", [
+        {"id": n, "global_school_id": s, "user_id": u, "created_at": utc(2025, 1, d), "device_hardware_id": h}
+        for n, s, u, d, h in ((1, "s", "b1", 1, "old"), (2, "s", "b1", 5, "new"), (2, "s", "b1", 5, "new"), (3, "other", "b2", 1, "x"), (4, "s", None, 1, "y"))])
+    found = [(r.device_id, r.device_hardware_id, r.num_measurements, r.num_tests, r.days_since_last)
+             for r in dev.registered_devices(fact, regs).collect()]
+    assert found == [("b1", "new", 1, 2, 10)]
+
+
+def test_router_feed_beside_the_app(spark):
+    samples = table(spark, "router_samples", [
+        {"school_id_global": s, "device_id": "r1", "date": june(d), "speed_download": v}
+        for s, d, v in (("a", 1, 5.0), ("a", 1, 5.0), ("a", 3, 7.0), ("a", 9, None), (None, 2, 1.0))])
+    registered = spark.createDataFrame(
+        [("a", "MNG", "Yes", utc(2025, 6, 20)), ("b", "MNG", "Yes", None), ("c", "MNG", "No", None), ("d", "BRA", "Yes", None)],
+        "school_id_global string, country string, is_registered string, last_measurement_at timestamp")
+    found = {(r.school_id_global, r.source, r.router_last_date, r.router_days)
+             for r in qos.router_vs_app_registered(samples, registered, table(spark, "school_master", [])).collect()}
+    assert found == {("a", "both", june(3), 2), ("b", "app", None, None)}
+    feed = table(spark, "qos_daily", [
+        {"country": c, "school_id_global": s, "date": june(1), "speed_download_mean": v, "count": 2}
+        for c, s, v in (("MNG", "a", 4.0), ("MNG", "a", 4.0), ("MNG", "a", 8.0), ("MNG", "b", 1.0), ("BRA", "c", 1.0), ("MNG", None, 1.0))])
+    app = spark.createDataFrame(
+        [(1, "a", "MNG", june(1), 3.0, 1.0, 9.0), (2, "a", "MNG", june(2), 5.0, 1.0, 9.0), (3, "c", "BRA", june(1), 5.0, 1.0, 9.0)],
+        "id long, school_id_global string, iso3_code string, date date, download_mbps double, upload_mbps double, latency_ms double")
+    daily = {(r.school_id_global, r.date.day, r.router_download_mean, r.router_samples, r.app_download_mean, r.source)
+             for r in qos.router_vs_app_daily(feed, app).collect()}
+    assert daily == {("a", 1, 6.0, 4, 3.0, "both"), ("b", 1, 1.0, 2, None, "router"), ("a", 2, None, None, 5.0, "app")}
+
+
+def test_weekly_uptime_counts_school_hours_only(spark):
+    rows = [(1, (2, 9, 0), "b1", True), (1, (2, 9, 0), "b1", True), (2, (2, 9, 15), "b1", False), (3, (1, 9, 0), "b1", True),
+            (4, (2, 7, 59), "b1", True), (5, (2, 10, 0), "b2", None)]
+    pings = table(spark, "pings", [{"id": n, "timestamp": utc(2025, 6, *t), "global_school_id": "s-utc", "browser_id": b, "is_connected": c}
+                                   for n, t, b, c in rows] + [{"id": 9, "timestamp": utc(2025, 6, 2, 9), "browser_id": "b1"}])
+    found = pg.school_uptime_weekly(pings, lookup(spark)).collect()
+    assert [(r.devices, r.device_days, r.pings, r.connected, r.expected, r.missing, r.uptime) for r in found] == [(2, 2, 3, 1, 96, 93, 0.5)]
