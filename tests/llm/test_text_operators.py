@@ -57,6 +57,26 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {r.id: r.class_id for r in near_duplicates(docs).collect()} == dict(enumerate(parent))
 
 
+def test_loose_groups_match_all_pairs(spark):
+    """Made-up texts of one pool of passages: few pairs are similar, and most of these hold no centre of a band."""
+    rng = np.random.default_rng(5)
+    held = rng.random((700, 40)) < 0.84
+    texts = [" ".join(f"p{p}w{n}" for p in np.flatnonzero(row) for n in range(12)) for row in held]
+    bags = [set(shingles(t)) for t in texts]
+    number = {s: n for n, s in enumerate(sorted(set().union(*bags)))}
+    table = np.zeros((len(texts), len(number)), np.float32)
+    for row, bag in zip(table, bags, strict=True):
+        row[[number[s] for s in bag]] = 1
+    common, size = (table @ table.T).astype(float), table.sum(1)
+    near = common >= 0.8 * (size[:, None] + size - common)
+    expected = np.arange(len(texts))
+    while (least := np.where(near, expected, len(texts)).min(1)).tolist() != expected.tolist():
+        expected = least
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    assert 1 < len(set(expected.tolist())) < len(texts)
+    assert {r.id: r.class_id for r in found} == dict(enumerate(expected.tolist()))
+
+
 def test_signatures_estimate_weighted_overlap():
     rng = np.random.default_rng(1)
     found, true = [], []
