@@ -150,9 +150,13 @@ def _blocks(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     if not parts:
         return _rows(*[np.zeros(0, np.int64)] * 6)
     seed, context, ids, start, count = (np.concatenate(x) for x in zip(*parts, strict=True))
-    first = _firsts(ids, start, context ^ mix(seed))
+    key = context ^ mix(seed)
+    first = _firsts(ids, start, key)
     kind = np.where(first, PLAIN, REPEATED)
     own = np.flatnonzero(first)
+    own = np.sort(own[np.unique(key[own], return_index=True)[1]])  # one copy of a row speaks for all
+    stays = ~first
+    stays[own] = True
     _, group, size = np.unique(seed[own], return_inverse=True, return_counts=True)
     split = own[size[group] >= MANY]
     kind[split] = SPLIT
@@ -161,7 +165,7 @@ def _blocks(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     witness = np.concatenate([split[one], split[len(split) - 1 - two]])
     alone = kind != PLAIN
     spread = mix(ids.astype(np.uint64) * np.uint64(_OTHER) + start.astype(np.uint64))
-    columns = [np.where(alone, spread, seed), np.where(alone, 0, context), ids, start, count, kind]
+    columns = [c[stays] for c in (np.where(alone, spread, seed), np.where(alone, 0, context), ids, start, count, kind)]
     more = [seed[witness], context[witness], ids[witness], start[witness], count[witness], np.full(len(witness), WITNESS)]
     return _rows(*(np.concatenate([a, b]) for a, b in zip(columns, more, strict=True)))
 

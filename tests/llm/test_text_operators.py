@@ -120,6 +120,13 @@ def test_repeated_rows_and_missing_ids_count_once(spark):
     assert sorted((r.id or 0, r.n_removed) for r in found) == [(0, 0), (5, 0), (5, 0), (9, 40)]
 
 
+def test_many_copies_of_a_row_find_an_earlier_text(spark):
+    text = words(*range(40))
+    rows = [(1, text)] + [(2, None)] * 4 + [(9, text)] * 5
+    found = repeated_words(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")).collect()
+    assert sorted((r.id, r.n_removed) for r in found) == [(1, 0)] + [(2, 0)] * 4 + [(9, 40)] * 5
+
+
 def test_texts_are_cut_in_place(spark, docs):
     expected = {r.id: r for r in repeated_words(docs).collect()}
     left = without_repeats(docs.withColumn("band", F.col("doc_id").cast("int")))
