@@ -8,9 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolpulse.llm import bpe, decontaminate, hidden_markov, html_text, language_id, near_dedup, nearest, sharding, substring_dedup, warc
+from schoolpulse.llm import (
+    bpe, decontaminate, hidden_markov, html_text, language_id, line_dedup, near_dedup, nearest, sharding, substring_dedup, token_alignment, warc)
 from schoolpulse.session import storage_root
-from schoolpulse.sources.sinks import run_folder
+from schoolpulse.sources.sinks import cut_lineage, run_folder
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -93,3 +94,22 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page with its length in characters."""
     pages = read(spark, source_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the corpus."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = token_alignment.align_texts(read(spark, source_dir, "documents").select("doc_id", "text"), tokenizer_definition(), model)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    path = run_folder(storage_root(spark), "aligned_tokens")
+    aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links").write.parquet(path)
+    stored = spark.read.parquet(path)
+    return token_alignment.score_links(stored, cut_lineage(token_alignment.link_counts(stored)), "row").drop("row")
+
+
+def shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every document keeps without the lines that ten or more documents share."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    left = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
