@@ -18,6 +18,9 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from schoolpulse.session import storage_root
+from schoolpulse.sources.sinks import run_folder
+
 BLANKS = " \t\n\x0b\x0c\r"
 KEY = ["_hash", "_check"]
 DOCUMENT = ["_id", "_text"]
@@ -33,6 +36,13 @@ def _lower_ascii(text: Column) -> Column:
             .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, read from a table written in the shared storage folder."""
+    path = run_folder(storage_root(rows.sparkSession), name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def keep_bitmaps(docs: DataFrame, least_docs: int = 10, keep_first: bool = False, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Which lines stay in every document that loses some: id, text_hash, n_lines, n_dropped, kept.
 
@@ -40,19 +50,23 @@ def keep_bitmaps(docs: DataFrame, least_docs: int = 10, keep_first: bool = False
     `keep_first` it stays at its first place, in order of id. `kept` is a
     run-length bitmap: an array of (start, length) of the lines that stay, from
     0. Documents that lose nothing have no row.
+
+    The hashes of all lines are stored first, so that texts are split once: the
+    range partitioning reads its input twice. The shared lines are stored too;
+    with their size known, the join that follows sends them to every task or,
+    if they are many, splits a line that fills a partition.
     """
     split = docs.select(F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), _lines(_lower_ascii(F.col(text))).alias("_lines"))
     placed = split.select(*DOCUMENT, F.size("_lines").alias("_of"), F.posexplode("_lines").alias("_at", "_line"))
     key = F.btrim("_line", F.lit(BLANKS))
-    lines = (placed.where(key != "")
-             .select(F.xxhash64(key).alias("_hash"), F.crc32(key.cast("binary")).alias("_check"), *DOCUMENT, "_at", "_of")
-             .repartitionByRange(*KEY, *DOCUMENT))
+    lines = _stored(placed.where(key != "").select(
+        F.xxhash64(key).alias("_hash"), F.crc32(key.cast("binary")).alias("_check"), *DOCUMENT, "_at", "_of"), "lines")
     in_order = Window.partitionBy(*KEY, *DOCUMENT).orderBy("_at")
-    firsts = lines.withColumn("_nth", F.row_number().over(in_order)).where("_nth = 1")
+    firsts = lines.repartitionByRange(*KEY, *DOCUMENT).withColumn("_nth", F.row_number().over(in_order)).where("_nth = 1")
     counts = [F.count("*").alias("_docs")]
     if keep_first:
         counts.append(F.min(F.struct(*DOCUMENT, "_at")).alias("_first"))
-    shared = firsts.groupBy(*KEY).agg(*counts).where(F.col("_docs") >= least_docs).drop("_docs")
+    shared = _stored(firsts.groupBy(*KEY).agg(*counts).where(F.col("_docs") >= least_docs).drop("_docs"), "shared_lines")
     dropped = lines.join(shared, KEY)
     if keep_first:
         dropped = dropped.where(~F.struct(*DOCUMENT, "_at").eqNullSafe(F.col("_first")))

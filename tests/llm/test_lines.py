@@ -53,7 +53,9 @@ def test_bitmaps_are_runs(spark):
     assert line_dedup.keep_bitmaps(docs.limit(0)).isEmpty() and line_dedup.keep_bitmaps(docs, 5).isEmpty()
 
 
-def test_no_python_and_no_group_in_one_task(spark):
-    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
-    plan = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Arrow" not in plan and "rangepartitioning(_hash" in plan and "SinglePartition" not in plan
+def test_no_python_in_the_plans(spark):
+    docs = spark.createDataFrame([(n, "a\nb") for n in range(12)], "doc_id long, text string")
+    maps = line_dedup.keep_bitmaps(docs)
+    for frame in (maps, line_dedup.apply_bitmaps(docs, maps)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "Arrow" not in plan and "SinglePartition" not in plan
