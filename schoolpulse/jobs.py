@@ -559,13 +559,11 @@ def refresh_measurement_data(spark: SparkSession, source_dir: str, table_root: s
 
 def consistency_append(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                         table_root: str | None = None) -> DataFrame:
-    """Append the last Monday to the stored weekly history; a missing one is first built up to the Monday before."""
+    """Append the last Monday to the stored weekly history, after all Mondays missing before it."""
     app = Inputs(spark, source_dir).app()
     last = timefns.as_date(as_of) - _dt.timedelta(days=timefns.as_date(as_of).weekday())
     folder = _folder(spark, "consistency_weekly", table_root)
-    if not sinks.table_exists(spark, folder):
-        seed = cons.backfill_with_previous(app, (last - _dt.timedelta(days=7)).isoformat())
-        sinks.write_new(seed, folder, ["snapshot_date"])
+    cons.append_through(app, folder, (last - _dt.timedelta(days=7)).isoformat())
     return cons.consistency_append(app, folder, last.isoformat())
 
 

@@ -47,9 +47,9 @@ def ingest_speed_tests(raw: DataFrame, clean_path: str, quarantine_path: str,
     if drop_personal:
         for name in PERSONAL_COLUMNS:
             tests = tests.withColumn(name, F.lit(None).cast("string"))
-    sinks.upsert_by_key(tests.where(F.col("reason").isNull()).drop("reason"), clean_path, ["id"], ["date"])
+    clean = sinks.upsert_by_key(tests.where(F.col("reason").isNull()).drop("reason"), clean_path, ["id"], ["date"])
     sinks.upsert_by_key(tests.where(F.col("reason").isNotNull()), quarantine_path, ["id"], ["date"])
-    return sinks.read_table(raw.sparkSession, clean_path)
+    return clean
 
 
 PING_COLUMNS = schemas.PINGS.fieldNames() + ["event_date"]
@@ -63,8 +63,7 @@ def ingest_pings(batch: DataFrame, table_path: str) -> DataFrame:
     depend on how the input was split into batches or in which order they came.
     """
     rows = batch.select(*schemas.PINGS.fieldNames()).withColumn("event_date", F.to_date("timestamp"))
-    sinks.upsert_by_key(rows, table_path, ["id"], ["event_date"])
-    return sinks.read_table(batch.sparkSession, table_path).select(*PING_COLUMNS)
+    return sinks.upsert_by_key(rows, table_path, ["id"], ["event_date"]).select(*PING_COLUMNS)
 
 
 DEVICE_COLUMNS = ["global_school_id", "user_id", "id", "device_hardware_id", "mac_address", "created_at",
@@ -104,7 +103,7 @@ def upsert_registrations(batch: DataFrame, table_root: str, buckets: int = 16) -
     touched = rows.select("bucket").distinct()
     fresh = sinks.cut_lineage(current_devices(seen.join(touched, "bucket", "left_semi")))
     sinks.overwrite_partitions(fresh, current_path, ["bucket"])
-    return sinks.read_table(spark, current_path).select(*DEVICE_COLUMNS)
+    return sinks.read_table(spark, current_path, fresh.schema).select(*DEVICE_COLUMNS)
 
 
 def refresh_measurement_data(batch: DataFrame, lookup: DataFrame, master: DataFrame,
@@ -126,4 +125,4 @@ def refresh_measurement_data(batch: DataFrame, lookup: DataFrame, master: DataFr
                       .join(fact.select("id").distinct(), "id", "left_anti").select(*fact.columns))
         fact = sinks.cut_lineage(fact.unionByName(kept))
     sinks.overwrite_partitions(fact, table_path, ["created_date"])
-    return sinks.read_table(spark, table_path).select(*meas.FACT_COLUMNS)
+    return sinks.read_table(spark, table_path, fact.schema).select(*meas.FACT_COLUMNS)

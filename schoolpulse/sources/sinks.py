@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from schoolpulse.session import storage_root
@@ -37,8 +38,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored Parquet table."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a stored Parquet table; with a `schema`, one that has no files yet is an empty table.
+
+    A partitioned write without rows leaves no file behind.
+    """
+    if schema is not None and not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
 
 
@@ -94,7 +100,7 @@ def upsert_by_key(new_rows: DataFrame, path: str, keys: Sequence[str],
     if not table_exists(spark, path):
         merged = _one_per_key(new_rows, keys, prefer)
         overwrite_partitions(merged, path, partition_by)
-        return read_table(spark, path)
+        return read_table(spark, path, new_rows.schema)
     stored = read_table(spark, path).select(*cols)
     touched = new_rows.select(*partition_by).distinct()
     affected = stored.join(touched, list(partition_by), "left_semi")

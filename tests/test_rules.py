@@ -454,3 +454,31 @@ def test_weekly_uptime_counts_school_hours_only(spark):
                                    for n, t, b, c in rows] + [{"id": 9, "timestamp": utc(2025, 6, 2, 9), "browser_id": "b1"}])
     found = pg.school_uptime_weekly(pings, lookup(spark)).collect()
     assert [(r.devices, r.device_days, r.pings, r.connected, r.expected, r.missing, r.uptime) for r in found] == [(2, 2, 3, 1, 96, 93, 0.5)]
+
+
+def test_corrected_countries_keep_their_fixed_regions(spark):
+    from schoolpulse.plans import master as master_plan
+    schools = table(spark, "school_master", [{"school_id_global": c, "country": c} for c in ("NAM", "alb", "KEN", "TCA")])
+    countries = table(spark, "countries", [
+        {"id": 1, "iso3_format": "NAM", "name": "NAMIBIA", "programme_region": "ESAR", "itu_region": "AFR", "continent": "AF"},
+        {"id": 2, "iso3_format": "KEN", "name": "Kenya", "programme_region": "ESAR", "itu_region": "AFR", "continent": "AF"}])
+    built = master_plan.school_master_build(schools, countries, master_plan.country_versions(table(spark, "table_commits", [])))
+    got = {r.school_id_global: (r.country_name, r.programme_region, r.itu_region, r.continent) for r in built.collect()}
+    assert got == {"NAM": ("Namibia", "Eastern and Southern Africa", "Africa", "Africa"),
+                   "alb": ("Albania", "Eastern Europe and Central Asia", "Europe", "Europe"),
+                   "KEN": ("Kenya", "ESAR", "AFR", "AF"),
+                   "TCA": ("Turks and Caicos Islands", "Latin America and Caribbean", "The Americas", "South America")}
+
+
+def test_funnel_counts_schools_with_a_status_of_their_own(spark):
+    status = [("good", 1), ("moderate", 2), ("good", None), ("good", 99), ("no", 3), ("no", 4), ("unknown", 5), ("unknown", None), ("good", 1)]
+    schools = table(spark, "map_schools", [{"id": n, "country_id": 1, "connectivity_status": s, "last_weekly_status_id": w} for n, (s, w) in enumerate(status, 1)])
+    weekly = table(spark, "weekly_status", [
+        {"id": 1, "school_id": 1, "connectivity": True}, {"id": 2, "school_id": 2, "connectivity": True, "deleted": utc(2024, 1, 1)},
+        {"id": 3, "school_id": 5, "connectivity": False, "deleted": utc(2024, 1, 1)}, {"id": 4, "school_id": 6}, {"id": 5, "school_id": 7}])
+    countries = table(spark, "countries", [{"id": 1, "iso3_format": "KEN", "name": "Kenya"}])
+    none = {n: table(spark, n, []) for n in ("registrations", "school_master", "speed_tests", "qos_daily", "schools", "country_zones")}
+    found = lk.school_lookup(none["schools"], countries, none["country_zones"])
+    row = mapreg.funnel_summary(schools, weekly, countries, none["registrations"], none["school_master"],
+                                meas.app_measurements(none["speed_tests"], found), meas.mlab_measurements(none["speed_tests"], found), none["qos_daily"]).first()
+    assert (row.mapped, row.connected, row.not_connected, row.unknown, row.pct_connected) == (9, 2, 1, 1, 22.22)

@@ -229,3 +229,24 @@ def test_tagged_tables_in_folders_with_blanks(spark, tmp_path):
         spark.createDataFrame([(tag,)], "name string").write.parquet(path)
     found = read_tagged(spark, paths, spark.createDataFrame([], "name string").schema)
     assert rows(found, ["name"]) == [("BRA", "BRA"), ("KEN", "KEN")]
+
+
+def test_weekly_append_catches_up_on_missed_weeks(spark, data_root, tmp_path):
+    source, cols = f"{data_root}/odd", ["snapshot_date", "school_id_global"]
+    for day in ("2025-05-01", "2025-06-01"):
+        jobs.consistency_append(spark, source, as_of=day, table_root=str(tmp_path / "a"))
+    for day in ("2025-05-01", "2025-05-05", "2025-05-14", "2025-05-19", "2025-05-26", "2025-06-01"):
+        jobs.consistency_append(spark, source, as_of=day, table_root=str(tmp_path / "b"))
+    monthly, weekly = (sinks.read_table(spark, str(tmp_path / t / "consistency_weekly")).select(*cons.APPEND_COLUMNS) for t in "ab")
+    assert rows(monthly, cols) == rows(weekly, cols)
+    assert monthly.where("snapshot_date between '2025-04-29' and '2025-06-01'").select("snapshot_date").distinct().count() == 4
+
+
+def test_empty_first_batches_give_empty_tables(spark, folder):
+    tests, pings, devices = (table(spark, name, []) for name in ("speed_tests", "pings", "registrations"))
+    assert ingest.ingest_speed_tests(tests, f"{folder}/c", f"{folder}/q").isEmpty()
+    assert ingest.ingest_pings(pings, f"{folder}/p").columns == ingest.PING_COLUMNS
+    assert ingest.upsert_registrations(devices, f"{folder}/d").isEmpty()
+    later = table(spark, "pings", [{"id": 1, "timestamp": utc(2024, 1, 1), "created_at": utc(2024, 1, 2)}])
+    assert ingest.ingest_pings(later, f"{folder}/p").count() == 1
+    assert ingest.ingest_pings(pings, f"{folder}/p").count() == 1
