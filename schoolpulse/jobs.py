@@ -21,6 +21,8 @@ from schoolpulse.functions import timefns
 
 from schoolpulse.plans import consistency as cons
 from schoolpulse.plans import devices as dev
+from schoolpulse.plans import episodes
+from schoolpulse.plans import forecast
 from schoolpulse.plans import ingest
 from schoolpulse.plans import lookup as lookup_plan
 from schoolpulse.plans import mapreg
@@ -29,11 +31,13 @@ from schoolpulse.plans import measurements as meas
 from schoolpulse.plans import pings as pings_plan
 from schoolpulse.plans import qos as qos_plan
 from schoolpulse.plans import quality
+from schoolpulse.plans import registry
 from schoolpulse.plans import summaries as summ
 from schoolpulse.session import storage_root
 from schoolpulse.sources import sinks
 from schoolpulse.sources.tables import SourceTables
 from schoolpulse.streaming import ping_hourly as ping_stream
+from schoolpulse.streaming import ping_sessions as session_stream
 from schoolpulse.streaming import valid_tests as valid_stream
 
 DEFAULT_AS_OF = "2025-07-01"
@@ -584,6 +588,17 @@ def stream_ping_hourly(spark: SparkSession, source_dir: str, table_root: str | N
                                               f"{folder}/checkpoint")
 
 
+def ping_sessions(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
+    """Periods in which each device pinged without a long pause, kept up to date from a stream."""
+    folder = _folder(spark, "ping_sessions", table_root)
+    return session_stream.run_ping_sessions_stream(spark, f"{source_dir}/pings.parquet", f"{folder}/table", f"{folder}/checkpoint")
+
+
+def ping_sessions_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same periods from the whole table at once (no write)."""
+    return episodes.ping_sessions(SourceTables(spark, source_dir).pings())
+
+
 # --- further reports ---------------------------------------------------------------
 
 def school_uptime_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -601,3 +616,32 @@ def provider_outage_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days on which a provider's feed is silent for a school that still tests with the app."""
     t = SourceTables(spark, source_dir)
     return qos_plan.provider_outage_days(t.qos_reports(), t.speed_tests())
+
+
+def outage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every unbroken run of failed pings of a device, with start, recovery, length and main error."""
+    return episodes.outage_episodes(SourceTables(spark, source_dir).pings())
+
+
+def country_speed_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The speed a typical school gets per country and month, every school weighing the same."""
+    i = Inputs(spark, source_dir)
+    return summ.country_speed_report(i.measurements(), i.checks())
+
+
+def school_registry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every school id across master list, app registry and public map, with conflicts and activity."""
+    t = SourceTables(spark, source_dir)
+    return registry.school_registry_audit(t.school_master(), t.schools(), t.map_schools(), t.countries(), t.registrations(),
+                                          t.speed_tests(), t.pings())
+
+
+def bra_programme_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brazil: monitoring and benchmark results of schools in the funding programme and outside it, per state."""
+    t = SourceTables(spark, source_dir)
+    return qos_plan.programme_tracking(t.programme_schools(), t.school_master(), bra_daily(spark, source_dir), "BRA")
+
+
+def dropoff_forecast(spark: SparkSession, source_dir: str, cutoff: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Risk of each live school to stop testing after the cutoff, learned from the months before it."""
+    return forecast.dropoff_forecast(SourceTables(spark, source_dir).speed_tests(), cutoff)

@@ -364,3 +364,28 @@ def provider_outage_days(reports: DataFrame, tests: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("app_tests"), (F.avg("download") / 1000).alias("app_download_mbps")))
     return (days.join(ids, school).join(tested, ["school_id_global", "date"])
                 .select(*school, "provider", "date", "school_id_global", "reports", "samples", "reason", "app_tests", "app_download_mbps"))
+
+
+# --- funding programme ------------------------------------------------------------
+
+PROGRAMME_GROUP = ["admin1", "listed", "tax_exempt", "install"]
+
+
+def programme_tracking(programme: DataFrame, master: DataFrame, daily: DataFrame, country: str = "BRA") -> DataFrame:
+    """Monitoring and benchmark results per state, of schools in the funding programme and outside it.
+
+    A school is a trimmed government id of the programme's list or of the
+    country's master list. Repeated rows of either are merged: a flag is set if
+    any of them sets it. `daily` holds the country's provider speeds against the
+    benchmark (`feed_daily_benchmark`); schools that only the feed knows are left out.
+    """
+    says = lambda flag: F.coalesce(F.max(F.upper(F.trim(flag)) == "TRUE"), F.lit(False)).alias(flag)
+    listed = programme.groupBy(_govt().alias("_g")).agg(F.lit(True).alias("listed"), says("tax_exempt"), says("install"))
+    known = master.where(F.col("country") == country).groupBy(_govt().alias("_g")).agg(F.max("admin1").alias("admin1"))
+    days = daily.groupBy("school_id_govt", "date").agg(F.max(F.col("benchmark_check") == "pass").alias("_good"))
+    monitored = days.groupBy(F.col("school_id_govt").alias("_g")).agg(F.count(F.lit(1)).alias("_days"), F.count_if("_good").alias("_good_days"))
+    schools = listed.join(known, "_g", "full").fillna(False, ["listed", "tax_exempt", "install"]).join(monitored, "_g", "left")
+    return (schools.groupBy(*PROGRAMME_GROUP)
+            .agg(F.count(F.lit(1)).alias("schools"), F.count("_days").alias("monitored"),
+                 F.coalesce(F.sum("_days"), F.lit(0)).alias("school_days"), F.coalesce(F.sum("_good_days"), F.lit(0)).alias("good_days"))
+            .withColumn("pct_good", labels.pct("good_days", "school_days")))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolpulse.functions import labels
+from schoolpulse.functions import labels, timefns
+from schoolpulse.operators.medians import exact_medians
+from schoolpulse.sources.sinks import cut_lineage
 
 
 def school_daily_speeds(fact: DataFrame) -> DataFrame:
@@ -139,3 +141,23 @@ def monitored_schools(map_schools: DataFrame) -> DataFrame:
 __all__ = ["school_daily_speeds", "isp_speed_summary", "school_hour_profile", "wifi_signal_summary",
            "server_city_summary", "school_scorecard", "latest_consistency", "school_ping_uptime",
            "latest_feed_status", "monitored_schools"]
+
+
+def country_speed_report(fact: DataFrame, checks: DataFrame) -> DataFrame:
+    """Speeds of a typical school per country and month, from tests that pass the quality rules.
+
+    Medians of the schools' own medians, so that a school with many tests weighs
+    no more than one with few. A test that two schools share counts for both,
+    and once in `tests`. Schools without a country share a row.
+    """
+    measures = {"download_mbps": "download_median", "upload_mbps": "upload_median", "latency_ms": "latency_median"}
+    passed = checks.where(F.col("test_status") == "pass").select("id")
+    valid = cut_lineage(fact.where(F.col("school_id_global").isNotNull()).join(passed, "id", "left_semi")
+                        .select("id", "iso3_code", "school_id_global", timefns.month_start("date").alias("month"), *measures))
+    group = ["iso3_code", "month"]
+    per_school = cut_lineage(exact_medians(valid, ["school_id_global", *group], list(measures)))
+    typical = exact_medians(per_school, group, list(measures))
+    schools = per_school.groupBy(*group).agg(F.count(F.lit(1)).alias("schools"))
+    tests = valid.groupBy(*group).agg(F.count_distinct("id").alias("tests"))
+    rows = typical.unionByName(schools, allowMissingColumns=True).unionByName(tests, allowMissingColumns=True)
+    return rows.groupBy(*group).agg(F.max("schools").alias("schools"), F.max("tests").alias("tests"), *[F.max(m).alias(name) for m, name in measures.items()])

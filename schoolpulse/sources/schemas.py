@@ -92,6 +92,10 @@ QOS_REPORTS = _struct(
     ("date", DT), ("timestamp", TS), ("count", L), ("speed_download_mean", D),
 )
 
+PROGRAMME_SCHOOLS = _struct(
+    ("school_id_govt", S), ("school_id_global", S), ("school_name", S), ("tax_exempt", S), ("install", S),
+)
+
 TABLES: dict[str, T.StructType] = {
     "countries": COUNTRIES,
     "country_zones": COUNTRY_ZONES,
@@ -106,6 +110,7 @@ TABLES: dict[str, T.StructType] = {
     "qos_daily": QOS_DAILY,
     "router_samples": ROUTER_SAMPLES,
     "qos_reports": QOS_REPORTS,
+    "programme_schools": PROGRAMME_SCHOOLS,
 }
 
 # --- JSON payloads -------------------------------------------------------

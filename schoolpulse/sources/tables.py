@@ -73,6 +73,9 @@ class SourceTables:
     def qos_reports(self) -> DataFrame:
         return self.read("qos_reports")
 
+    def programme_schools(self) -> DataFrame:
+        return self.read("programme_schools")
+
 
 def tables(spark: SparkSession, base_dir: str) -> SourceTables:
     """Readers for the raw tables in one folder."""

@@ -21,3 +21,9 @@ def test_matches_reference(spark, source, name):
     job = getattr(jobs, name)
     problems = compare.diff(job(spark, folder), con, reference_sql.sql_for(name))
     assert not problems, "\n".join(problems)
+
+
+def test_sessions_of_the_whole_table_match_too(spark, source):
+    folder, con = source
+    problems = compare.diff(jobs.ping_sessions_frame(spark, folder), con, reference_sql.sql_for("ping_sessions"))
+    assert not problems, "\n".join(problems)
