@@ -571,6 +571,75 @@ def consistency_append(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     return cons.consistency_append(app, folder, last.isoformat())
 
 
+# --- nightly run -----------------------------------------------------------------------
+
+class Refresh(Inputs):
+    """One nightly run: raw tables, and the tables this run has stored before."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, table_root: str, as_of: str):
+        super().__init__(spark, source_dir)
+        self.root, self.as_of = table_root.rstrip("/"), as_of
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def stored(self, name: str) -> DataFrame:
+        return sinks.read_table(self.spark, self.path(name))
+
+    def raw_lookup(self) -> DataFrame:
+        """Schools with their zone by country code, deleted ones too, as the daily ping report needs them."""
+        return lookup_plan.school_lookup(self.t.schools(), self.t.countries(), self.t.country_zones(), live_only=False, zone_by_name=False)
+
+
+# Tables that every run builds anew, each after those it reads.
+NIGHTLY = {
+    "country_versions": lambda r: master_plan.country_versions(r.t.table_commits()),
+    "school_master_build": lambda r: master_plan.school_master_build(r.t.school_master(), r.t.countries(), r.stored("country_versions")),
+    "app_measurements": lambda r: r.app(),
+    "mlab_measurements": lambda r: r.mlab(),
+    "measurement_data": lambda r: meas.measurement_data(r.stored("app_measurements"), r.stored("mlab_measurements"), r.t.school_master()),
+    "valid_test_checker": lambda r: r.checks(),
+    "ping_hourly": lambda r: pings_plan.ping_hourly(r.t.pings(), r.lookup(), r.as_of),
+    "ping_daily": lambda r: pings_plan.ping_daily(r.t.pings(), r.stored("app_measurements"), r.raw_lookup(), as_of=r.as_of),
+    "realtime_connectivity": lambda r: mapreg.realtime_connectivity(r.t.map_schools(), r.as_of),
+    "appversion_funnel": lambda r: dev.appversion_funnel(r.stored("app_measurements"), r.t.registrations()),
+    "registered_schools": lambda r: dev.registered_schools(r.t.school_master(), r.stored("measurement_data"), r.t.registrations(), r.as_of),
+    "registered_devices": lambda r: dev.registered_devices(r.stored("measurement_data"), r.t.registrations(), r.as_of),
+    "funnel_summary": lambda r: mapreg.funnel_summary(
+        r.t.map_schools(), r.t.weekly_status(), r.t.countries(), r.t.registrations(), r.t.school_master(),
+        r.stored("app_measurements"), r.stored("mlab_measurements"), r.t.qos_daily()),
+    "bra_registered": lambda r: qos_plan.feed_registered(r.t.school_master(), r.t.qos_daily(), "BRA", r.as_of),
+    "bra_daily": lambda r: qos_plan.feed_daily_benchmark(r.t.school_master(), r.t.qos_daily(), "BRA"),
+    "bra_benchmark_wow": lambda r: qos_plan.weekly_benchmark_changes(r.stored("bra_daily")),
+    "mng_registered": lambda r: qos_plan.router_vs_app_registered(
+        r.t.router_samples(), r.stored("registered_schools"), r.t.school_master(), "MNG", r.as_of),
+    "mng_measurements": lambda r: qos_plan.router_vs_app_daily(r.t.qos_daily(), r.stored("app_measurements"), "MNG"),
+}
+
+
+def scheduled_refresh(spark: SparkSession, source_dir: str, table_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Nightly run: build every report table in order of dependency, each stored under its own name in `table_root`.
+
+    Reports read the tables this run has already stored, so tests are localized
+    and parsed once. Recurring tables are replaced; the consistency history only
+    grows by the Mondays it lacks. Returns what was done: table_name, rows and
+    action (created, replaced, extended or kept). A run that stopped half-way is
+    repaired by running it again.
+    """
+    run = Refresh(spark, source_dir, table_root or _folder(spark, "nightly", None), as_of)
+    done = []
+    for name, build in NIGHTLY.items():
+        action = "replaced" if sinks.table_exists(spark, run.path(name)) else "created"
+        build(run).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(run.path(name))
+        done.append((name, run.stored(name).count(), action))
+    history = run.path("consistency_history")
+    known = sinks.table_exists(spark, history)
+    added = cons.extend_history(run.stored("app_measurements"), history, as_of)
+    rows = run.stored("consistency_history").count() if known or added else 0
+    done.append(("consistency_history", rows, ("extended" if added else "kept") if known else "created"))
+    return spark.createDataFrame(done, "table_name string, rows long, action string")
+
+
 # --- streaming -------------------------------------------------------------------------
 
 def stream_valid_tests(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:

@@ -250,3 +250,38 @@ def test_empty_first_batches_give_empty_tables(spark, folder):
     later = table(spark, "pings", [{"id": 1, "timestamp": utc(2024, 1, 1), "created_at": utc(2024, 1, 2)}])
     assert ingest.ingest_pings(later, f"{folder}/p").count() == 1
     assert ingest.ingest_pings(pings, f"{folder}/p").count() == 1
+
+
+def test_commit_logs_are_read_from_their_files(spark, tmp_path):
+    from schoolpulse.plans import master
+
+    def log(country, name, text):
+        path = tmp_path / "lists" / country / "_delta_log" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+
+    for version, ms in ((0, 1000), (9, 3000), (10, 2500)):
+        log("of bra", f"{version:020d}.json", f'{{"commitInfo":{{"timestamp":{ms}}}}}\n{{"add":{{"path":"x"}}}}\n')
+    log("of a%2Fb%20+", "00000000000000000003.json", '{"commitInfo":{"timestamp":1}}\n')
+    log("of bra", "00000000000000000010.checkpoint.1.json", '{"commitInfo":{"timestamp":99}}\n')
+    log("of bra", "_last_checkpoint", '{"version":10}')
+    log("other", "00000000000000000001.json", '{"commitInfo":{"timestamp":1}}\n')
+    found = master.commit_log_history(spark, str(tmp_path / "lists"), "of ").selectExpr("country_code", "version", "unix_millis(committed_at)", "is_latest")
+    assert rows(found, ["country_code", "version"]) == [("a/b +", 3, 1, True), ("bra", 0, 1000, False), ("bra", 9, 3000, False), ("bra", 10, 2500, True)]
+
+
+def test_nightly_run_stores_every_table(spark, data_root, tmp_path):
+    source, root = f"{data_root}/odd", str(tmp_path / "night")
+    first = {r.table_name: (r.rows, r.action) for r in jobs.scheduled_refresh(spark, source, root, as_of="2025-06-10").collect()}
+    assert set(first) == {*jobs.NIGHTLY, "consistency_history"} and {a for _, a in first.values()} == {"created"}
+    for name, frame in {"registered_schools": jobs.registered_schools(spark, source, "2025-06-10"), "funnel_summary": jobs.funnel_summary(spark, source),
+                        "ping_daily": jobs.ping_daily(spark, source, as_of="2025-06-10"), "mng_registered": jobs.mng_registered(spark, source, "2025-06-10"),
+                        "consistency_history": jobs.consistency_history_frame(spark, source, "2025-06-10")}.items():
+        stored = sinks.read_table(spark, f"{root}/{name}").select(*frame.columns)
+        as_text = lambda df: sorted(map(str, df.collect()))
+        assert as_text(stored) == as_text(frame), name
+    again = {r.table_name: (r.rows, r.action) for r in jobs.scheduled_refresh(spark, source, root, as_of="2025-06-10").collect()}
+    assert again == {name: (n, "kept" if name == "consistency_history" else "replaced") for name, (n, _) in first.items()}
+    later = {r.table_name: (r.rows, r.action) for r in jobs.scheduled_refresh(spark, source, root).collect()}
+    whole = jobs.consistency_history_frame(spark, source)
+    assert later["consistency_history"] == (whole.count(), "extended")
