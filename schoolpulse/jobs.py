@@ -53,6 +53,10 @@ class Inputs:
     def lookup(self) -> DataFrame:
         return lookup_plan.school_lookup(self.t.schools(), self.t.countries(), self.t.country_zones())
 
+    def daily_lookup(self) -> DataFrame:
+        """Schools with their zone by country code, deleted ones too, as the daily device reports need them."""
+        return lookup_plan.school_lookup(self.t.schools(), self.t.countries(), self.t.country_zones(), live_only=False, zone_by_name=False)
+
     def app(self) -> DataFrame:
         return meas.app_measurements(self.t.speed_tests(), self.lookup())
 
@@ -181,10 +185,8 @@ def ping_daily(spark: SparkSession, source_dir: str, start: str = "2025-05-01",
                as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Daily device report: ping uptime in and out of school hours beside the day's test averages."""
     i = Inputs(spark, source_dir)
-    daily_lookup = lookup_plan.school_lookup(i.t.schools(), i.t.countries(), i.t.country_zones(),
-                                             live_only=False, zone_by_name=False)
     recent = i.t.speed_tests().where(F.col("created_at") > timefns.ts_lit(start))  # copies of a test share their time
-    return pings_plan.ping_daily(i.t.pings(), meas.app_measurements(recent, i.lookup()), daily_lookup, start, as_of)
+    return pings_plan.ping_daily(i.t.pings(), meas.app_measurements(recent, i.lookup()), i.daily_lookup(), start, as_of)
 
 
 def country_daily_uptime(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,9 +368,10 @@ def enrolment_band_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def mng_registered(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Mongolia: which systems (router feed, app, both) monitor each school, with spans."""
     i = Inputs(spark, source_dir)
-    registered = dev.registered_schools(i.t.school_master(), i.measurements(), i.t.registrations(), as_of)
-    return qos_plan.router_vs_app_registered(i.t.router_samples(), registered, i.t.school_master(),
-                                             "MNG", as_of)
+    schools = i.t.school_master().where(F.col("country") == "MNG")
+    tests = i.measurements().join(schools.select("school_id_global"), "school_id_global", "left_semi")
+    registered = dev.registered_schools(schools, tests, i.t.registrations(), as_of)
+    return qos_plan.router_vs_app_registered(i.t.router_samples(), registered, i.t.school_master(), "MNG", as_of)
 
 
 def mng_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -586,10 +589,6 @@ class Refresh(Inputs):
     def stored(self, name: str) -> DataFrame:
         return sinks.read_table(self.spark, self.path(name))
 
-    def raw_lookup(self) -> DataFrame:
-        """Schools with their zone by country code, deleted ones too, as the daily ping report needs them."""
-        return lookup_plan.school_lookup(self.t.schools(), self.t.countries(), self.t.country_zones(), live_only=False, zone_by_name=False)
-
 
 # Tables that every run builds anew, each after those it reads.
 NIGHTLY = {
@@ -600,7 +599,7 @@ NIGHTLY = {
     "measurement_data": lambda r: meas.measurement_data(r.stored("app_measurements"), r.stored("mlab_measurements"), r.t.school_master()),
     "valid_test_checker": lambda r: r.checks(),
     "ping_hourly": lambda r: pings_plan.ping_hourly(r.t.pings(), r.lookup(), r.as_of),
-    "ping_daily": lambda r: pings_plan.ping_daily(r.t.pings(), r.stored("app_measurements"), r.raw_lookup(), as_of=r.as_of),
+    "ping_daily": lambda r: pings_plan.ping_daily(r.t.pings(), r.stored("app_measurements"), r.daily_lookup(), as_of=r.as_of),
     "realtime_connectivity": lambda r: mapreg.realtime_connectivity(r.t.map_schools(), r.as_of),
     "appversion_funnel": lambda r: dev.appversion_funnel(r.stored("app_measurements"), r.t.registrations()),
     "registered_schools": lambda r: dev.registered_schools(r.t.school_master(), r.stored("measurement_data"), r.t.registrations(), r.as_of),
@@ -714,3 +713,22 @@ def bra_programme_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
 def dropoff_forecast(spark: SparkSession, source_dir: str, cutoff: str = "2025-04-01 00:00:00") -> DataFrame:
     """Risk of each live school to stop testing after the cutoff, learned from the months before it."""
     return forecast.dropoff_forecast(SourceTables(spark, source_dir).speed_tests(), cutoff)
+
+
+def device_daily_report(spark: SparkSession, source_dir: str, start: str = "2025-05-01", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The daily device report in full, with tests by type, data volumes and app version."""
+    i = Inputs(spark, source_dir)
+    app = meas.app_measurements(i.t.speed_tests(), i.lookup(), include_volumes=True)
+    return pings_plan.device_daily_report(i.t.pings(), app, dev.appversion_funnel(app, i.t.registrations()), i.daily_lookup(), start, as_of)
+
+
+def country_funnel_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The country adoption funnel with regions, first registration, connectivity shares and providers."""
+    t = SourceTables(spark, source_dir)
+    return mapreg.country_funnel_report(t.map_schools(), t.weekly_status(), t.countries(), t.registrations(), t.school_master(), t.qos_daily())
+
+
+def mng_school_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mongolia: all router and speed-test metrics of a school and day, with the school's master attributes."""
+    i = Inputs(spark, source_dir)
+    return qos_plan.router_vs_tests_daily(i.t.qos_daily(), i.measurements(), i.t.school_master(), "MNG")

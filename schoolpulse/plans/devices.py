@@ -139,22 +139,22 @@ def registered_schools(master: DataFrame, fact: DataFrame, registrations: DataFr
                          .agg(F.count_distinct("user_id").alias("devices_registered"),
                               F.count_distinct(F.when(F.coalesce("is_active", F.lit(True)), F.col("id")))
                                .alias("devices_logged_in")))
-    st = fact.where(F.col("is_weekday") & F.col("local_hour").between(*hours) &
-                    F.col("school_id_global").isNotNull())
-    activity = (st.groupBy(F.col("school_id_global").alias("_a_sid"))
-                  .agg(F.max("created_at").alias("last_measurement_at"),
-                       F.min("local_ts").alias("first_measurement_local"),
-                       F.count_distinct("device_id").alias("num_devices"),
-                       F.count(F.lit(1)).alias("num_tests")))
-    top = (fact.where((F.col("source_type") == "app") & F.col("school_id_global").isNotNull() &
-                      F.col("app_version").isNotNull())
-               .groupBy(F.col("school_id_global").alias("_v_sid"))
-               .agg(F.max_by("app_version", versions.three_part_key("app_version")).alias("highest_version")))
+    # One pass over the tests, first per device, so that devices are counted without a distinct count.
+    in_hours = F.col("is_weekday") & F.col("local_hour").between(*hours)
+    versioned = (F.col("source_type") == "app") & F.col("app_version").isNotNull()
+    per_device = (fact.where(F.col("school_id_global").isNotNull()).groupBy("school_id_global", "device_id")
+                      .agg(F.max(F.when(in_hours, F.col("created_at"))).alias("_last"),
+                           F.min(F.when(in_hours, F.col("local_ts"))).alias("_first"),
+                           F.count_if(in_hours).alias("_tests"),
+                           F.max(F.when(versioned, F.struct(versions.three_part_key("app_version").alias("key"), "app_version"))).alias("_version")))
+    activity = (per_device.groupBy(F.col("school_id_global").alias("_a_sid"))
+                          .agg(F.max("_last").alias("last_measurement_at"), F.min("_first").alias("first_measurement_local"),
+                               F.count_if((F.col("_tests") > 0) & F.col("device_id").isNotNull()).alias("num_devices"),
+                               F.sum("_tests").alias("num_tests"), F.max("_version")["app_version"].alias("highest_version")))
     zero = F.lit(0).cast("bigint")
     out = (master.select("school_id_global", "country")
                  .join(regs, F.col("school_id_global") == F.col("_r_sid"), "left")
                  .join(activity, F.col("school_id_global") == F.col("_a_sid"), "left")
-                 .join(top, F.col("school_id_global") == F.col("_v_sid"), "left")
                  .withColumn("devices_registered", F.coalesce("devices_registered", zero))
                  .withColumn("devices_logged_in", F.coalesce("devices_logged_in", zero))
                  .withColumn("num_devices", F.coalesce("num_devices", zero))

@@ -33,6 +33,7 @@ APP_COLUMNS = ["id", "school_id_global", "school_id_govt", "iso3_code", "date",
                "app_version", "notes", "device_id", "device_hardware_id", "source_type"]
 MLAB_COLUMNS = [c for c in APP_COLUMNS if c != "device_hardware_id"]
 WIFI_COLUMNS = ["wifi_model", "wifi_quality", "wifi_signal"]
+VOLUME_COLUMNS = ["data_uploaded_gb", "data_usage_gb"]
 
 FACT_COLUMNS = ["id", "school_id_global", "school_id_govt", "iso3_code", "admin1", "admin2",
                 "date", "created_at", "local_ts", "local_hour", "is_weekday", "time_window",
@@ -42,7 +43,8 @@ FACT_COLUMNS = ["id", "school_id_global", "school_id_govt", "iso3_code", "admin1
 ADMIN_COLUMNS = ["admin1", "admin2"]
 
 TEST_COLUMNS = ["id", "global_school_id", "school_id", "created_at", "download", "upload", "latency",
-                "data_downloaded", "app_version", "notes", "browser_id", "device_hardware_id"]
+                "data_downloaded", "data_uploaded", "data_usage", "app_version", "notes", "browser_id",
+                "device_hardware_id"]
 
 
 def _tests(speed_tests: DataFrame, source: str) -> DataFrame:
@@ -57,6 +59,11 @@ def _tests(speed_tests: DataFrame, source: str) -> DataFrame:
         F.col("_wifi.quality").alias("wifi_quality"), F.col("_wifi.signalLevel").alias("wifi_signal")))
 
 
+def gigabytes(size: str) -> F.Column:
+    """Bytes in GB, by way of kilobytes of two decimals."""
+    return F.round(F.col(size) / 1000, 2) / 1048576
+
+
 def _normalized(df: DataFrame, school_hours: tuple[int, int] = (8, 16)) -> DataFrame:
     """Local time and units; expects `timezone` from the lookup."""
     local = timefns.local_ts("created_at", "timezone")
@@ -70,14 +77,18 @@ def _normalized(df: DataFrame, school_hours: tuple[int, int] = (8, 16)) -> DataF
             .withColumn("download_mbps", F.round(F.col("download") / 1000, 2))
             .withColumn("upload_mbps", F.round(F.col("upload") / 1000, 2))
             .withColumn("latency_ms", F.col("latency"))
-            .withColumn("data_downloaded_gb", F.round(F.col("data_downloaded") / 1000, 2) / 1048576)
+            .withColumn("data_downloaded_gb", gigabytes("data_downloaded"))
+            .withColumn("data_uploaded_gb", gigabytes("data_uploaded"))
+            .withColumn("data_usage_gb", gigabytes("data_usage"))
             .withColumn("device_id", F.col("browser_id")))
 
 
-def app_measurements(speed_tests: DataFrame, lookup: DataFrame, include_wifi: bool = False) -> DataFrame:
+def app_measurements(speed_tests: DataFrame, lookup: DataFrame, include_wifi: bool = False,
+                     include_volumes: bool = False) -> DataFrame:
     """App tests (source exactly 'DesktopApp'), one row per test id, school attached by global id.
 
-    `include_wifi` adds model, quality and signal of the first Wi-Fi adapter.
+    `include_wifi` adds model, quality and signal of the first Wi-Fi adapter,
+    `include_volumes` the data sent and the data used in all.
     """
     tests = _tests(speed_tests, APP_SOURCE)
     schools = lookup.select(F.col("school_id_global").alias("_sid"), "school_id_govt",
@@ -86,7 +97,7 @@ def app_measurements(speed_tests: DataFrame, lookup: DataFrame, include_wifi: bo
               .withColumn("school_id_global", F.col("global_school_id")))
     return (_normalized(joined)
             .withColumn("source_type", F.lit("app"))
-            .select(*APP_COLUMNS, *(WIFI_COLUMNS if include_wifi else [])))
+            .select(*APP_COLUMNS, *(WIFI_COLUMNS if include_wifi else []), *(VOLUME_COLUMNS if include_volumes else [])))
 
 
 def mlab_measurements(speed_tests: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -389,3 +389,25 @@ def programme_tracking(programme: DataFrame, master: DataFrame, daily: DataFrame
             .agg(F.count(F.lit(1)).alias("schools"), F.count("_days").alias("monitored"),
                  F.coalesce(F.sum("_days"), F.lit(0)).alias("school_days"), F.coalesce(F.sum("_good_days"), F.lit(0)).alias("good_days"))
             .withColumn("pct_good", labels.pct("good_days", "school_days")))
+
+
+MASTER_ATTRIBUTES = ["school_id_govt", "school_name", "admin1", "admin2", "connectivity", "connectivity_type_govt",
+                     "education_level", "electricity_availability", "fiber_node_distance"]
+
+
+def router_vs_tests_daily(qos: DataFrame, fact: DataFrame, master: DataFrame, country: str = "MNG") -> DataFrame:
+    """All router and speed-test metrics of a school and day side by side, with the school's master attributes."""
+    day = ["school_id_global", "date"]
+    feed = qos.where((F.col("country") == country) & F.col("school_id_global").isNotNull()).distinct()
+    router = feed.groupBy(*day).agg(
+        F.sum("count").alias("router_samples"),
+        *[agg(f"speed_{way}_{kind}").alias(f"router_{way}_{kind}") for way in ("download", "upload") for kind, agg in (("mean", F.avg), ("max", F.max))],
+        *[(F.sum(f"{way}_traffic_sum") / 1024).alias(f"{way}_kb") for way in ("inbound", "outbound")])
+    measured = fact.where((F.col("iso3_code") == country) & F.col("school_id_global").isNotNull())
+    tests = measured.groupBy(*day).agg(
+        F.count_distinct("id").alias("tests"), F.count_distinct("device_id").alias("devices"), F.avg("download_mbps").alias("download_mean"),
+        F.avg("upload_mbps").alias("upload_mean"), F.avg("latency_ms").alias("latency_mean"), F.max("isp_name").alias("isp"),
+        F.max("detected_server").alias("server"), F.max("app_version").alias("app_version"))
+    both = reconcile_sources(router, tests, day, ("both", "router", "app"))
+    return both.join(master.select("school_id_global", *MASTER_ATTRIBUTES), "school_id_global", "left").select(
+        *day, "source", *[c for c in router.columns if c not in day], *[c for c in tests.columns if c not in day], *MASTER_ATTRIBUTES)

@@ -7,6 +7,14 @@ from schoolpulse import jobs
 
 GRAIN = {
     "country_versions": ["country_code"],
+    "outage_episodes": ["device_id", "started_at"],
+    "ping_sessions_frame": ["device_id", "started_at"],
+    "device_daily_report": ["school_id_global", "device_id", "date"],
+    "country_funnel_report": ["iso3_code"],
+    "mng_school_daily_report": ["school_id_global", "date"],
+    "country_speed_report": ["iso3_code", "month"],
+    "school_registry_audit": ["school_id_global"],
+    "bra_programme_tracking": ["admin1", "listed", "tax_exempt", "install"],
     "school_lookup": ["school_id_global"],
     "app_measurements": ["id"],
     "mlab_measurements": ["id", "school_id_global"],
