@@ -74,6 +74,12 @@ class LanguageModel:
     families: list[list[str]]
     family_weights: np.ndarray
     pair_weights: dict[tuple[str, str], np.ndarray]
+    means: dict[str, np.ndarray]
+
+    def likeness(self, rows: np.ndarray, language: np.ndarray, score: np.ndarray) -> np.ndarray:
+        """How much rows resemble the average text of their language, weighed by the score of that language (0 to 1)."""
+        average = np.stack([self.means.get(x, np.zeros(rows.shape[1])) for x in language]) if len(rows) else rows
+        return np.einsum("ij,ij->i", rows, average) * score
 
     def predict(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Language and score (0 to 1) of each row of features."""
@@ -130,7 +136,9 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
     order = np.lexsort((rows[:, 0], lang))  # whatever order the tasks ended in
     lang = lang[order]
     own = {name: order[lang == name] for name in sorted(set(lang))}
-    families = _families({name: rows[n, :-1].mean(0) for name, n in own.items()})
+    means = {name: rows[n, :-1].mean(0) for name, n in own.items()}
+    means = {name: m / max(float(np.linalg.norm(m)), 1e-9) for name, m in means.items()}
+    families = _families(means)
     member = {name: k for k, names in enumerate(families) for name in names}
     family = np.array([member[x] for x in lang])
     heads = np.stack([fit_svm(rows, order, np.where(family == k, 1.0, -1.0)) for k in range(len(families))])
@@ -139,7 +147,7 @@ def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMode
         for a, b in combinations(names, 2):
             both = np.concatenate([own[a], own[b]])
             pairs[a, b] = fit_svm(rows, both, np.repeat([1.0, -1.0], [len(own[a]), len(own[b])]))
-    return LanguageModel(families, heads, pairs)
+    return LanguageModel(families, heads, pairs, means)
 
 
 def _families(means: dict[str, np.ndarray]) -> list[list[str]]:
@@ -153,14 +161,18 @@ def _families(means: dict[str, np.ndarray]) -> list[list[str]]:
     return groups
 
 
-def detect(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
+def detect(docs: DataFrame, model: LanguageModel | None, text: str = "text", likeness: str | None = None) -> DataFrame:
     """Add `lang_pred` and `score` to `docs`, replacing columns of these names.
 
     A null text, one without a letter, and every text if there was nothing to
-    learn from, is `und` with score 0.
+    learn from, is `und` with score 0. The score only compares the languages
+    that were learned. A column named by `likeness` says whether the text
+    resembles any of them: it is low for texts in other languages and for noise.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", *([likeness] if likeness else []))
     schema = docs.withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
+    if likeness:
+        schema = schema.add(likeness, "double")
     legible = f"_letters_{len(docs.columns)}"
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +187,10 @@ def detect(docs: DataFrame, model: LanguageModel | None, text: str = "text") ->
                     lang = np.where(has_letter[row:to], lang, UNKNOWN)
                     score = np.where(has_letter[row:to], score, 0.0)
                 part = batch.slice(row, to - row)
-                yield part.append_column("lang_pred", pa.array(lang, pa.string())).append_column("score", pa.array(score, pa.float64()))
+                part = part.append_column("lang_pred", pa.array(lang, pa.string())).append_column("score", pa.array(score, pa.float64()))
+                if likeness:
+                    alike = model.likeness(table, lang, score) if model else score
+                    part = part.append_column(likeness, pa.array(alike, pa.float64()))
+                yield part
 
     return docs.withColumn(legible, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))).mapInArrow(predict, schema)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.llm.components import connected_components
+from schoolpulse.llm.groups import join_groups
 from schoolpulse.llm.words import Words, chunks, mix
 from schoolpulse.sources.sinks import cut_lineage
 
@@ -53,7 +54,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str = "d
     signed = cut_lineage(texts.where("id is not null and text is not null")
                          .select("id", F.unhex(F.md5("text")).alias("content"), "text")
                          .mapInArrow(_signatures, "id long, content binary, bands array<long>"))
-    first = signed.groupBy("content").agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"))
+    first = signed.groupBy("content").agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"), F.count("*").alias("n"))
     met = _centres(first)
     pairs = cut_lineage(met.select("id", F.explode(F.array("main", "drawn")).alias("other")).where("id != other")
                         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
@@ -67,7 +68,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column: str = "d
     groups = connected_components(links)
     others = met.where("id not in (main, drawn)").select("id", "band").join(groups.withColumnRenamed("node", "id"), "id", "left")
     joined = connected_components(_links_between(others.select("id", "band", F.coalesce("component", "id").alias("group")), bags, threshold))
-    copies = signed.select("id", "content").join(first.select("content", "first"), "content").select("id", "first").distinct()
+    copies = join_groups(signed.select("id", "content"), first.select("content", "first", "n"), "content", signed.count()).select("id", "first").distinct()
     classes = (copies.join(groups.withColumnRenamed("node", "first"), "first", "left")
                .select("id", F.coalesce("component", "first").alias("node"))
                .join(joined, "node", "left").select("id", F.coalesce("component", "node").alias("class_id")))

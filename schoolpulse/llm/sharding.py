@@ -53,7 +53,9 @@ def assign_shards(rows: DataFrame, source: Column, key: Column, shards: int = 16
         (F.shiftrightunsigned(spread, 11) / F.lit(float(1 << 53))).alias("_shuffle"),
         spread.alias("_tie"), F.struct(key).alias("_key"))
     work = ranked(work, ["_source"], "_shuffle", ["_tie", "_key"], "_rank", "_of")
-    work = work.withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_of"))
+    # Where a source's first row stands is hashed from its name, so that the only rows of many small sources spread out.
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_source"), 11) / F.lit(float(1 << 53))
+    work = work.withColumn("_fraction", (F.col("_rank") + offset) / F.col("_of"))
     work = ranked(work.drop("_rank", "_of"), [], "_fraction", ["_source", "_tie", "_key"], "_rank", "_of")
     exact = F.expr(f"(_rank * {shards}L) div _of").cast("int")
     start = F.expr(f"(_shard * _of + {shards - 1}L) div {shards}L")

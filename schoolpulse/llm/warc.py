@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolpulse.llm.groups import join_groups
+
 MAGIC = b"\x1f\x8b\x08"
 END = "\x00"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -42,8 +44,8 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """
     pages = pages.withColumn("digest", F.sha1("payload"))
     keys = pages.where(F.octet_length("payload") >= min_bytes).select("id", "digest")
-    last = keys.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = keys.join(last, "digest").where("id < refers_to").distinct()
+    last = keys.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    again = join_groups(keys, last, "digest", pages.count()).where("id < refers_to").drop("n").distinct()
     return pages.join(again, ["id", "digest"], "left")
 
 

@@ -156,3 +156,43 @@ def test_pipeline_stages_take_effect(spark, data_root):
     last = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert last.where("not exact").count() == 0 and last.count() == counts[4]
     assert corpus_pipeline.STAGES[1][1](spark, docs.limit(0), folder).count() == 0
+
+
+def test_small_sources_reach_all_shards(spark):
+    docs = spark.createDataFrame([(n, f"only {n}") for n in range(300)], "doc_id long, source string")
+    found = sharding.assign_shards(docs, F.col("source"), F.col("doc_id"), shards=10).toPandas()
+    assert set(found.groupby("shard").size()) == {30}
+    fractions = sharding.assign_shards(docs.unionByName(docs.selectExpr("doc_id + 1000 as doc_id", "'big' as source")), F.col("source"), F.col("doc_id"), shards=10)
+    small = fractions.where("source != 'big'").groupBy("shard").count().collect()
+    assert len(small) == 10 and max(r["count"] for r in small) < 60
+
+
+def test_groups_of_any_size_are_joined(spark):
+    from schoolpulse.llm.groups import join_groups
+    rows = spark.createDataFrame([("hot", n) for n in range(3000)] + [(f"k{n % 700}", n) for n in range(2100)] + [(None, 1), ("alone", 2)], "key string, v int")
+    groups = rows.where("key != 'alone'").groupBy("key").agg(F.max("v").alias("top"), F.count("*").alias("n"))
+    for total in (1, 5102, 10_000 * 10):
+        found = join_groups(rows, groups, "key", total)
+        assert found.columns == ["key", "v", "top", "n"] and found.where("key = 'hot' and top = 2999 and n = 3000").count() == 3000
+        assert found.where("key like 'k%' and n = 3 and top >= v").count() == 2100 and found.count() == 5100
+
+
+def test_pipeline_drops_foreign_texts_and_repeats(spark, data_root):
+    """Made-up odd rows: other languages, noise, repeated rows, a missing id and an id with two texts."""
+    folder = f"{data_root}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").where("length(text) > 60").first().text
+    alone, twin = "Only this document holds this sentence about seven purple lamps.", "A second sentence, about nine green chairs, stands in two documents."
+    odd = {-1: "Школы ежедневно проверяют свое подключение к интернету, чтобы учителя могли планировать уроки.", -2: "学校は毎日インターネット接続を確認しています。学校は毎日。",
+           -3: "xkq zvw jjp qqz wkx vbn zzk plm", -4: "Szkoły w całym kraju sprawdzają codziennie swoje połączenia z internetem, aby nauczyciele mogli lepiej planować lekcje."}
+    rows = [*odd.items(), (-5, alone), (-5, alone), (-6, twin), (-7, twin), (-7, "The other text of this id is about three old ships at sea."), (None, item)]
+    added = spark.createDataFrame([(i, t, None, "made up", len(t)) for i, t in rows], docs.schema)
+    stages = dict(corpus_pipeline.STAGES)
+    known = stages["language"](spark, docs.unionByName(added), folder).cache()
+    assert not {r.doc_id for r in known.where("doc_id < 0").collect()} & odd.keys()
+    assert known.where("source != 'made up'").count() >= 0.995 * docs.where("text rlike '[a-zA-Z]'").count()
+    once = stages["near-duplicates"](spark, known, folder).where("source = 'made up'").cache()
+    texts = sorted(r.text for r in once.collect())
+    assert texts == sorted([alone, twin, rows[8][1]] + [item] * (item in texts))
+    leaks = stages["benchmark leaks"](spark, known.where("source = 'made up'"), folder)
+    assert leaks.where("doc_id is null").isEmpty() and leaks.count() == 5
