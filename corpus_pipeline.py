@@ -18,21 +18,33 @@ from schoolpulse.llm.substring_dedup import without_repeats
 from schoolpulse.session import storage_root
 from schoolpulse.sources.sinks import run_folder
 
-LEAST_LANGUAGE_SCORE = 0.2
-"""Texts that resemble no learned language more than this go."""
+LEAST_LIKENESS = 0.22
+"""Texts that resemble no learned language more than this go. Of 50,000 texts in learned languages, none was below 0.25.
+A language that is written much like a learned one can pass."""
+TELLING_LENGTH = 10
+"""Characters from which the likeness of a text says something."""
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without legible text and those in no known language; fill in missing languages."""
     model = train(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
-    known = detect(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    known = (F.col("lang_pred") != UNKNOWN) & ((F.col("_alike") >= LEAST_LIKENESS) | (F.char_length("text") < TELLING_LENGTH))
+    return detect(docs, model, likeness="_alike").where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key of id and text, as ids may be missing or stand for several texts."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates, that of the smallest id."""
-    others = near_duplicates(docs).where("id != class_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near-duplicates, and one of repeated rows."""
+    keyed = _keyed(docs)
+    others = near_duplicates(keyed.select("_key", "text"), id_column="_key").where("id != class_id").select(F.col("id").alias("_key")).distinct()
+    kept = keyed.join(others, "_key", "left_anti")
+    repeated = keyed.groupBy("_key").count().where("count > 1").select("_key")
+    once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.join(repeated, "_key", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +56,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark texts."""
-    leaks = leaked_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    leaks = leaked_items(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), doc_id="_key").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
