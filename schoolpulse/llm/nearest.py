@@ -30,6 +30,7 @@ BRANCHES, LEAF_SAMPLE = 8, 50
 CALIBRATION = 200
 """Queries compared with all vectors to calibrate the number of visits, about."""
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 4_000
+RESULT = "query_id long, vec_id long, score double"
 
 
 @dataclass
@@ -118,23 +119,32 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall:
 
     `queries` is a condition on `vectors` that marks the queries. `score` is
     the cosine in double precision; ties go to the smaller id. Vectors that are
-    null or zero, that hold null or non-finite components, or whose length is
-    not the most frequent one, take no part; neither do rows without an id.
+    null or zero or that hold null or non-finite components take no part;
+    neither do rows without an id. Vectors of each length are searched among
+    themselves. Repeated rows count once.
     """
     rows = (vectors.where(usable(F.col(vector_column)) & F.col(id_column).isNotNull())
             .select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"),
                     F.coalesce(queries, F.lit(False)).alias("query")))
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.sum(F.col("query").cast("int")).alias("q")).collect()
-    result = "query_id long, vec_id long, score double"
+    found = vectors.sparkSession.createDataFrame([], RESULT)
+    for size in sizes:
+        if size["q"]:
+            found = found.unionByName(_search(rows.where(F.size("vector") == size["size"]), size["size"], size["n"], size["q"], k, recall))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _search(rows: DataFrame, size: int, count: int, queries: int, k: int, recall: float) -> DataFrame:
+    """Neighbours of the marked rows among all rows, which hold `count` vectors of one `size` (RESULT)."""
     kind = rows.schema["vector"].dataType.simpleString()
-    if not sizes:
-        return vectors.sparkSession.createDataFrame([], result).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
-    most = max(sizes, key=lambda r: (r["n"], r["size"]))
-    rows = rows.where(F.size("vector") == most["size"])
-    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003.0
-    sample = _unit(_matrix(_one(rows.where(drawn < SAMPLE / most["n"]).orderBy("id").select("vector").toArrow().column(0))))
+    drawn = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_003)) / 1_000_003.0
+    testing = F.col("query") & (drawn("calibrate") < CALIBRATION / queries)  # kept out of the sample, so that recall is measured on unseen vectors
+    fitted = _one(rows.where(~testing & (drawn("fit") < SAMPLE / count)).orderBy("id").select("vector").toArrow().column(0))
+    sample = _unit(_matrix(fitted)) if len(fitted) else np.zeros((0, size))
     tree = Tree()
-    tree.grow(sample, _unit(sample.sum(0)[None])[0] if len(sample) else np.zeros(most["size"]), np.random.default_rng(0))
+    tree.grow(sample, _unit(sample.sum(0)[None])[0] if len(sample) else np.zeros(size), np.random.default_rng(0))
     centres = np.stack(tree.centres)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +157,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall:
     placed = cut_lineage(rows.select("id", "vector").mapInArrow(place, f"id long, vector {kind}, leaf int"))
     held = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
     asked = rows.where("query").select("id", "vector")
-    visits = _calibrate(tree, centres, placed, asked.where(drawn < CALIBRATION / max(1, most["q"])), k, recall)
+    visits = _calibrate(tree, centres, placed, rows.where(testing).select("id", "vector").dropDuplicates(["id"]), k, recall)
 
     def open_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +176,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall:
     probes = cut_lineage(asked.mapInArrow(open_leaves, f"id long, vector {kind}, leaves array<int>")
                          .select("id", "vector", F.explode("leaves").alias("leaf")))
     wanted = {r["leaf"]: r["count"] for r in probes.groupBy("leaf").count().collect()}
-    parts = vectors.sparkSession.createDataFrame(
+    parts = rows.sparkSession.createDataFrame(
         [(leaf, -(-held[leaf] // BLOCK_ROWS), -(-n // BLOCK_QUERIES)) for leaf, n in wanted.items() if leaf in held],
         "leaf int, row_blocks int, query_blocks int")
     salt = F.xxhash64("id", F.lit("block"))
@@ -179,12 +189,21 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, recall:
     def compare(candidates: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(candidates) or not len(asked):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        return _nearest(*(x for t in (asked, candidates) for x in (_one(t.column("id")).to_numpy(), _unit(_matrix(_one(t.column("vector")))))), k)
+        return _nearest(*(x for t in (asked, candidates) for x in _distinct(_one(t.column("id")).to_numpy(), _matrix(_one(t.column("vector"))))), k)
 
-    found = left.select(*columns).groupBy(*block).cogroup(right.select(*columns).groupBy(*block)).applyInArrow(compare, result)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return left.select(*columns).groupBy(*block).cogroup(right.select(*columns).groupBy(*block)).applyInArrow(compare, RESULT)
+
+
+def _distinct(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and unit vectors without repeated rows; an id with two vectors keeps both."""
+    rows = np.rec.fromarrays([ids, _as_items(matrix)])
+    first = np.sort(np.unique(rows, return_index=True)[1])
+    return ids[first], _unit(matrix[first])
+
+
+def _as_items(matrix: np.ndarray) -> np.ndarray:
+    """Each row as one item that can be sorted."""
+    return np.ascontiguousarray(matrix).view([("", matrix.dtype)] * matrix.shape[1]).ravel()
 
 
 def _one(column: pa.ChunkedArray) -> pa.Array:
@@ -194,8 +213,9 @@ def _one(column: pa.ChunkedArray) -> pa.Array:
 
 def _least_copies(matrix: np.ndarray, ids: np.ndarray, most: int) -> np.ndarray:
     """Rows that are among the `most` smallest ids of their equal vectors."""
-    _, same = np.unique(np.ascontiguousarray(matrix).view([("", matrix.dtype)] * matrix.shape[1]).ravel(), return_inverse=True)
+    _, same = np.unique(_as_items(matrix), return_inverse=True)
     order = np.lexsort((ids, same))
+    order = order[np.r_[True, (np.diff(same[order]) != 0) | (np.diff(ids[order]) != 0)]]  # repeated rows once
     at = np.arange(len(order))
     new = np.r_[True, same[order][1:] != same[order][:-1]]
     return np.sort(order[at - np.maximum.accumulate(np.where(new, at, 0)) < most])
@@ -230,14 +250,14 @@ def _calibrate(tree: Tree, centres: np.ndarray, placed: DataFrame, sample: DataF
         for batch in batches:
             if len(batch):
                 own = batch.column("id").to_numpy()
-                best = _nearest(ids, queries, own, _unit(_matrix(batch.column("vector"))), k)
+                best = _nearest(ids, queries, *_distinct(own, _matrix(batch.column("vector"))), k)
                 leaf = dict(zip(own.tolist(), batch.column("leaf").to_pylist(), strict=True))
                 best = best.append_column("leaf", pa.array([leaf[i] for i in best.column("vec_id").to_pylist()], pa.int32()))
                 yield from best.to_batches()
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     true = (placed.mapInArrow(exact, "query_id long, vec_id long, score double, leaf int")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).collect())
+            .distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).collect())
     turn = {int(i): {leaf: n for n, leaf in enumerate(tree.visits(row))} for i, row in zip(ids, queries @ centres.T, strict=True)}
     needed = np.array([turn[r["query_id"]][r["leaf"]] + 1 for r in true])
     visits = 1

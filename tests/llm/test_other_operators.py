@@ -196,3 +196,53 @@ def test_pipeline_drops_foreign_texts_and_repeats(spark, data_root):
     assert texts == sorted([alone, twin, rows[8][1]] + [item] * (item in texts))
     leaks = stages["benchmark leaks"](spark, known.where("source = 'made up'"), folder)
     assert leaks.where("doc_id is null").isEmpty() and leaks.count() == 5
+
+
+def texts_of(spark, pages):
+    rows = [(n, url, page) for n, (url, page) in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    return [r.text for r in found]
+
+
+def test_names_are_read_as_a_whole(spark):
+    story = "word " * 40
+    pages = {
+        f"<form action=x><div><p>{story}</p><label>Name</label><input></div></form>": story.strip(),
+        "<form><p>Search this site</p><input></form><p>Body</p>": "Body",
+        "<div class='share-price-report'>Shares rose</div><div class='social-share'>Send</div>": "Shares rose",
+        "<div class='post-hidden-gems'>Gems</div><div class='comment-list'>Me too</div>": "Gems"}
+    assert texts_of(spark, [(f"http://n{n}.example/", page) for n, page in enumerate(pages)]) == list(pages.values())
+
+
+def test_small_sites_and_copied_stories(spark):
+    """Made-up sites without telling names: 9 pages, and 100 pages of which 71 are copies, some with a page number."""
+    site = lambda menu, story: f"<div><div>{menu}</div><div class=c><p>{story}</p></div></div>"
+    small = [(f"http://s.example/{n}", site("Home About", f"Story {n}")) for n in range(9)]
+    copied = [(f"http://c.example/{n}", site("Home", "One" if n < 71 else f"Tale {n}")) for n in range(100)]
+    numbered = [(f"http://d.example/{n}", site("Home", "One" if n < 71 else f"Tale {n}") + f"<!-- {n} -->") for n in range(100)]
+    tales = ["One" if n < 71 else f"Tale {n}" for n in range(100)]
+    assert texts_of(spark, small + copied + numbered) == [f"Story {n}" for n in range(9)] + tales + tales
+    assert texts_of(spark, [(f"http://e.example/{n}", site("Home", "Same") + f"<!-- {n} -->") for n in range(5)]) == ["Home Same"] * 5
+
+
+def test_importance_of_contents_and_presentation(spark):
+    page = lambda n: f"<div class=a>{n}<p>x</p></div><div class=b>{'<p>x</p>' * n}</div><div class=k>same</div><article>{'old' if n % 19 else 'new'}</article>"
+    pages = spark.createDataFrame([("h", page(n)) for n in range(1, 21)] + [("h", page(1))] * 50, "host string, html string")
+    tree = {r.path: r for r in html_text.style_tree(pages).collect()}
+    assert {r.pages for r in tree.values()} == {20}
+    assert tree["/div.a"].content == 1 and tree["/div.a"].presentation == 0 and tree["/div.b"].presentation == 1
+    assert tree["/div.b"].importance > tree["/div.a"].importance > html_text.UNIMPORTANT > tree["/div.k"].importance
+    assert tree["/article"].importance > tree["/div.k"].importance
+
+
+def test_neighbours_of_repeated_rows_and_mixed_lengths(spark):
+    rng = np.random.default_rng(5)
+    rows = [(n, rng.normal(size=6 if n % 3 else 4).tolist()) for n in range(240)]
+    frame = spark.createDataFrame([(*r, "x") for r in rows * 6], "vec_id long, embedding array<double>, rank string").repartition(5)
+    found = {}
+    for r in nearest.nearest_neighbours(frame, F.col("vec_id") % 10 == 0, recall=1.0).collect():
+        found.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    cosine = lambda a, b: np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
+    for query in range(0, 240, 10):
+        same = [(-cosine(rows[query][1], v), n) for n, v in rows if n != query and len(v) == len(rows[query][1])]
+        assert found[query] == dict(enumerate([n for _, n in sorted(same)[:5]], 1))
