@@ -28,6 +28,7 @@ from schoolpulse.plans import lookup as lookup_plan
 from schoolpulse.plans import mapreg
 from schoolpulse.plans import master as master_plan
 from schoolpulse.plans import measurements as meas
+from schoolpulse.plans import monitoring
 from schoolpulse.plans import pings as pings_plan
 from schoolpulse.plans import qos as qos_plan
 from schoolpulse.plans import quality
@@ -732,3 +733,21 @@ def mng_school_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mongolia: all router and speed-test metrics of a school and day, with the school's master attributes."""
     i = Inputs(spark, source_dir)
     return qos_plan.router_vs_tests_daily(i.t.qos_daily(), i.measurements(), i.t.school_master(), "MNG")
+
+
+def monitoring_coverage(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per country and day: schools enrolled in real-time monitoring, reporting, and fallen silent."""
+    t = SourceTables(spark, source_dir)
+    return monitoring.monitoring_coverage(t.map_schools(), t.daily_status(), as_of)
+
+
+def credit_pilot_retention(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of schools still testing in each month after their first test, by status in the data-credit pilot."""
+    i = Inputs(spark, source_dir)
+    return monitoring.pilot_retention(i.app(), i.t.credit_schools(), as_of)
+
+
+def recover_school_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The school of pings and tests that arrived without one, from their device's registration at that time."""
+    t = SourceTables(spark, source_dir)
+    return monitoring.recover_school_ids(t.pings(), t.speed_tests(), t.registrations())

@@ -96,6 +96,10 @@ PROGRAMME_SCHOOLS = _struct(
     ("school_id_govt", S), ("school_id_global", S), ("school_name", S), ("tax_exempt", S), ("install", S),
 )
 
+DAILY_STATUS = _struct(("id", L), ("school_id", L), ("created", TS))
+
+CREDIT_SCHOOLS = _struct(("school_id_global", S), ("status", S))
+
 TABLES: dict[str, T.StructType] = {
     "countries": COUNTRIES,
     "country_zones": COUNTRY_ZONES,
@@ -111,6 +115,8 @@ TABLES: dict[str, T.StructType] = {
     "router_samples": ROUTER_SAMPLES,
     "qos_reports": QOS_REPORTS,
     "programme_schools": PROGRAMME_SCHOOLS,
+    "daily_status": DAILY_STATUS,
+    "credit_schools": CREDIT_SCHOOLS,
 }
 
 # --- JSON payloads -------------------------------------------------------

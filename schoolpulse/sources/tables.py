@@ -76,6 +76,12 @@ class SourceTables:
     def programme_schools(self) -> DataFrame:
         return self.read("programme_schools")
 
+    def daily_status(self) -> DataFrame:
+        return self.read("daily_status")
+
+    def credit_schools(self) -> DataFrame:
+        return self.read("credit_schools")
+
 
 def tables(spark: SparkSession, base_dir: str) -> SourceTables:
     """Readers for the raw tables in one folder."""

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["countries", "country_zones", "table_commits", "school_master", "schools", "map_schools",
           "weekly_status", "registrations", "pings", "speed_tests", "qos_daily", "router_samples", "qos_reports",
-          "programme_schools"]
+          "programme_schools", "daily_status", "credit_schools"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -15,6 +15,9 @@ GRAIN = {
     "country_speed_report": ["iso3_code", "month"],
     "school_registry_audit": ["school_id_global"],
     "bra_programme_tracking": ["admin1", "listed", "tax_exempt", "install"],
+    "monitoring_coverage": ["country_id", "date"],
+    "credit_pilot_retention": ["iso3_code", "credit_status", "cohort_month", "months_since"],
+    "recover_school_ids": ["kind", "id"],
     "school_lookup": ["school_id_global"],
     "app_measurements": ["id"],
     "mlab_measurements": ["id", "school_id_global"],
