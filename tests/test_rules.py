@@ -344,7 +344,7 @@ def test_country_corrections(spark):
     commits = table(spark, "table_commits", [{"country_code": "bra", "version": 3, "timestamp": utc(2024, 1, 1)}])
     rows = {r.school_id_global: r for r in master.school_master_build(
         schools, countries, master.country_versions(commits)).collect()}
-    assert (rows["m1"].country_name, rows["m1"].programme_region) == ("Namibia", "ESAR")
+    assert (rows["m1"].country_name, rows["m1"].programme_region) == ("Namibia", "Eastern and Southern Africa")
     assert (rows["m2"].country_name, rows["m2"].itu_region) == ("Turks and Caicos Islands", "The Americas")
     assert (rows["m3"].country_name, rows["m3"].version, rows["m1"].version) == ("Brazil", 3, None)
 
