@@ -30,9 +30,11 @@ from schoolpulse.plans import master as master_plan
 from schoolpulse.plans import measurements as meas
 from schoolpulse.plans import monitoring
 from schoolpulse.plans import pings as pings_plan
+from schoolpulse.plans import proximity
 from schoolpulse.plans import qos as qos_plan
 from schoolpulse.plans import quality
 from schoolpulse.plans import registry
+from schoolpulse.plans import shifts
 from schoolpulse.plans import summaries as summ
 from schoolpulse.session import storage_root
 from schoolpulse.sources import sinks
@@ -751,3 +753,13 @@ def recover_school_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """The school of pings and tests that arrived without one, from their device's registration at that time."""
     t = SourceTables(spark, source_dir)
     return monitoring.recover_school_ids(t.pings(), t.speed_tests(), t.registrations())
+
+
+def school_proximity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every school, how many others stand close by, and the nearest connected one."""
+    return proximity.school_proximity(SourceTables(spark, source_dir).school_master())
+
+
+def speed_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each school's connection got lastingly faster or slower, and by how much."""
+    return shifts.speed_shifts(school_daily_speeds(spark, source_dir))
