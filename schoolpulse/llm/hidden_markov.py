@@ -5,9 +5,11 @@ class emits its words by their frequency in the training texts. Frequent words
 are classes of their own, all others share classes by their last letters, so
 states learn languages and styles while every word keeps an exact probability.
 
-Baum-Welch runs over all training texts: each partition adds up its expected
-counts, and only their sums, of a size fixed by the model, reach the driver.
-A first guess comes from a bounded sample. Scores come from the scaled forward
+Baum-Welch runs over all training texts, whole, until their likelihood settles:
+each partition adds up its expected counts, and only their sums, of a size fixed
+by the model, reach the driver. A first guess comes from a bounded sample. Long
+texts are walked through in segments side by side; a segment's likelihood by its
+first and last state joins it to its neighbours, so that no transition is lost. Scores come from the scaled forward
 recursion over whole texts. Counts of rare words never leave the executors:
 they are joined to the texts that hold them.
 """
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolpulse.llm.words import Words, chunks, mix
+from schoolpulse.llm.words import Words, chunks, mix, text_buffers
 from schoolpulse.sources.sinks import cut_lineage
 
 STATES = 8
@@ -32,12 +34,14 @@ ENDINGS = 1024
 END = OWN_CLASS + ENDINGS
 """The class of the end of a text."""
 CLASSES = END + 1
-SAMPLE_TEXTS = 1_000
-"""Texts of the first guess, about."""
+SAMPLE_TEXTS, GUESSES = 1_000, 4
+"""Texts of the first guess, about, and random guesses of which the most likely one is taken."""
 COUNTED_TEXTS = 4_000
 """Texts whose words are counted before their counts are shuffled."""
-SEGMENT = 256
-"""Words in a row that Baum-Welch looks at together; longer texts are cut, and all parts count."""
+SEGMENT, BLOCK = 1024, 1 << 19
+"""Words in a row that Baum-Welch walks through step by step, and words it holds at once. Segments of longer texts are joined exactly."""
+SETTLED = 0.001
+"""Baum-Welch ends when a round raises the log10 probability of a word by less than this."""
 
 
 @dataclass
@@ -125,48 +129,95 @@ class Model:
         emit = emit + 5.0 * prior
         return cls((start + 0.1) / (start + 0.1).sum(), (move + 0.1) / (move + 0.1).sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
 
-    def expect(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected counts over the sequences classes[first[i]:first[i + 1]]."""
-        length = np.diff(first)
-        order = np.argsort(-length, kind="stable")
-        begin, length = first[:-1][order], length[order]
-        steps = int(length[0]) if len(length) else 0
-        active = np.searchsorted(-length, -np.arange(1, steps + 1), "right")
-        emit, forward, scales = self.emit.T.astype(np.float32), [], []
-        for t in range(steps):
-            n = active[t]
-            now = (self.start if t == 0 else forward[-1][:n] @ self.move) * emit[classes[begin[:n] + t]]
-            scale = now.sum(1, keepdims=True)
-            forward.append(now / scale)
-            scales.append(scale)
-        start, move = np.zeros(STATES), np.zeros((STATES, STATES))
-        held = np.zeros((len(classes), STATES), np.float32)
-        beta = np.ones((0, STATES))
-        for t in range(steps - 1, -1, -1):
-            n = active[t]
-            grown = np.ones((n, STATES))
-            if len(beta):
-                later = emit[classes[begin[: len(beta)] + t + 1]] * beta / scales[t + 1]
-                grown[: len(beta)] = later @ self.move.T
-                move += self.move * (forward[t][: len(beta)].T @ later)
+    @classmethod
+    def of_totals(cls, total: np.ndarray) -> Model:
+        """The same from one array: states x start, move and emit."""
+        return cls.of_counts(total[:, 0], total[:, 1 : 1 + STATES], total[:, 1 + STATES :])
+
+    def expect(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, float]:
+        """Expected counts (states x start, move and emit) over the sequences classes[first[i]:first[i + 1]], and their log10 likelihood."""
+        bounds, opens = _segments(first)
+        before, after = self._joints(classes, bounds, opens)
+        total, likelihood, low = np.zeros((STATES, 1 + STATES + CLASSES)), 0.0, 0
+        while low < len(opens):
+            high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + BLOCK, "right")) - 1)
+            part = slice(low, high)
+            counts, log = self._expect_segments(classes[bounds[low] : bounds[high]].astype(np.intp), bounds[low : high + 1] - bounds[low], opens[part], before[part], after[part])
+            total, likelihood, low = total + counts, likelihood + log, high
+        return total, likelihood
+
+    def _expect_segments(self, classes: np.ndarray, bounds: np.ndarray, opens: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, float]:
+        """Expected counts of segments, given the states `before` each and what its last state means for the words `after` it."""
+        order, begin, active = _side_by_side(bounds[:-1], np.diff(bounds))
+        opens, before, after = opens[order], before[order], after[order]
+        emit, move = self.emit.T.astype(np.float32), self.move.astype(np.float32)
+        prior = np.where(opens[:, None], self.start, before @ self.move).astype(np.float32)
+        sums = np.ones((STATES, STATES), np.float32)  # short rows add up faster by multiplication
+        forward, scaled, likelihood = [], [], 0.0
+        for t, n in enumerate(active):
+            emitted = emit[classes[begin[:n] + t]]
+            now = (prior if t == 0 else forward[-1][:n] @ move) * emitted
+            scale = now @ sums
+            now /= scale
+            emitted /= scale
+            forward.append(now)
+            scaled.append(emitted)
+            likelihood += float(np.log10(scale[:, 0]).sum(dtype=float))
+        moved, held, beta = np.zeros((STATES, STATES)), np.zeros((len(classes), STATES), np.float32), after[:0]
+        for t in range(len(active) - 1, -1, -1):
+            n, on = active[t], len(beta)
+            grown = np.empty((n, STATES), np.float32)
+            if on < n:
+                grown[on:] = after[on:n] / ((forward[t][on:] * after[on:n]) @ sums)
+            if on:
+                later = scaled[t + 1]
+                later *= beta
+                np.matmul(later, move.T, out=grown[:on])
+                moved += forward[t][:on].T @ later
             share = forward[t] * grown
             held[begin[:n] + t] = share
-            if t == 0:
-                start += share.sum(0)
             beta = grown
-        emitted = np.stack([np.bincount(classes, held[:, s], CLASSES) for s in range(STATES)])
-        return start, move, emitted
+        moved += before[~opens].T @ (share[~opens] / prior[~opens])
+        emissions = np.stack([np.bincount(classes, held[:, s], CLASSES) for s in range(STATES)])
+        return np.concatenate([share[opens].sum(0, dtype=float)[:, None], self.move * moved, emissions], 1), likelihood
+
+    def _joints(self, classes: np.ndarray, bounds: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the segments of one text tell each other.
+
+        Per segment: the probabilities of the states at the end of the one
+        before it, and the likelihood of all words after it by its last state.
+        """
+        before, after = np.zeros((len(opens), STATES), np.float32), np.ones((len(opens), STATES), np.float32)
+        ends = np.append(opens[1:], True)
+        tied = np.flatnonzero(~opens | ~ends)
+        paths = self._paths(classes, bounds[tied], bounds[tied + 1] - bounds[tied])
+        for k, path in zip(tied, paths, strict=True):
+            if not ends[k]:
+                state = (self.start if opens[k] else before[k] @ self.move) @ path
+                before[k + 1] = state / state.sum()
+        for k, path in zip(tied[::-1], paths[::-1], strict=True):
+            if not opens[k]:
+                state = self.move @ (path @ after[k])
+                after[k - 1] = state / state.sum()
+        return before, after
+
+    def _paths(self, classes: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Likelihood of each segment by its first and last state, up to a factor."""
+        order, begin, active = _side_by_side(begin, length)
+        emit, move = (self.emit / self.emit.max(0)).T.astype(np.float32), self.move.astype(np.float32)
+        paths = np.eye(STATES, dtype=np.float32) * emit[classes[begin]][:, None]
+        for t, n in enumerate(active[1:], 1):
+            now = (paths[:n].reshape(-1, STATES) @ move).reshape(-1, STATES, STATES) * emit[classes[begin[:n] + t]][:, None]
+            paths[:n] = now / now.sum((1, 2), keepdims=True) if t % 4 == 0 else now
+        out = np.empty(paths.shape)
+        out[order] = paths
+        return out
 
     def log_likelihood(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """log10 of the probability of every sequence, by the scaled forward recursion."""
-        length = np.diff(first)
-        order = np.argsort(-length, kind="stable")
-        begin, length = first[:-1][order], length[order]
-        steps = int(length[0]) if len(length) else 0
-        active = np.searchsorted(-length, -np.arange(1, steps + 1), "right")
+        order, begin, active = _side_by_side(first[:-1], np.diff(first))
         total, emit, state = np.zeros(len(order)), self.emit.T.copy(), None
-        for t in range(steps):
-            n = active[t]
+        for t, n in enumerate(active):
             state = (self.start if t == 0 else state[:n] @ self.move) * emit[classes[begin[:n] + t]]
             scale = state.sum(1)
             total[:n] += np.log10(scale)
@@ -182,56 +233,82 @@ def _sequences(words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nda
     return np.insert(classes, words.first[1:], END), words.first + np.arange(len(words.first)), counts
 
 
-def fit(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> Model:
-    """Baum-Welch over all `texts`, from a first guess made on a bounded sample."""
-    share = min(1.0, SAMPLE_TEXTS / max(1, vocabulary.ends))
+def _side_by_side(begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of sequences by length, longest first, where each begins, and how many go on at every step."""
+    order = np.argsort(-length, kind="stable")
+    steps = np.arange(1, length.max(initial=0) + 1)
+    return order, begin[order], np.searchsorted(-length[order], -steps, "right")
+
+
+def _segments(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of segments of up to SEGMENT words, and whether each opens a text."""
+    parts = -(-np.diff(first) // SEGMENT)
+    offset = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.append(np.repeat(first[:-1], parts) + offset * SEGMENT, first[-1]), offset == 0
+
+
+def fit(texts: DataFrame, vocabulary: Vocabulary) -> Model:
+    """Baum-Welch over all `texts` (text, draw) until their likelihood settles, from a first guess made on a bounded sample.
+
+    `draw` is a hash of the row; the rows with the smallest ones are the sample.
+    """
 
     def classes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, words in chunks(batch.column("text"), lower=True):
+            for row, to, words in chunks(batch.column("text"), lower=True):
                 classes, first, _ = _sequences(words, vocabulary)
-                lists = [classes[a:b].astype(np.int16).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(lists, pa.binary())], ["classes"])
+                data = [pa.py_buffer((first * 2).astype(np.int64)), pa.py_buffer(classes.astype(np.int16))]
+                lists = pa.Array.from_buffers(pa.large_binary(), to - row, [None, *data]).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("draw").slice(row, to - row), lists], ["draw", "classes"])
 
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    sample = sorted(drawn.select("text").mapInArrow(classes_of, "classes binary").toArrow().column(0).to_pylist())
-    flat = np.frombuffer(b"".join(sample), np.int16).astype(np.int64)
-    first = _segments(np.cumsum([0, *(len(x) // 2 for x in sample)]))
+    # Words are looked up once; every round reads their classes, two bytes each.
+    stored = cut_lineage(texts.mapInArrow(classes_of, "draw long, classes binary"))
+    share = min(1.0, SAMPLE_TEXTS / max(1, vocabulary.ends))
+    drawn = stored.where(F.pmod("draw", F.lit(1_000_003)) < share * 1_000_003).select("classes").toArrow().column(0).to_pylist()
+    flat, first = _stored_sequences(pa.array(sorted(drawn), pa.binary()))
     rng = np.random.default_rng(0)
     base = np.bincount(flat, minlength=CLASSES)
-    model = Model.of_counts(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES), base * rng.gamma(1.0, size=(STATES, CLASSES)) / STATES)
-    for _ in range(25 if len(flat) else 0):
-        model = Model.of_counts(*model.expect(flat, first))
-    for _ in range(rounds):
-        model = _baum_welch(texts, vocabulary, model)
+
+    def improve(model: Model, rounds: int) -> tuple[float, Model]:
+        reached = 0.0
+        for _ in range(rounds if len(flat) else 0):
+            counts, reached = model.expect(flat, first)
+            model = Model.of_totals(counts)
+        return reached, model
+
+    guesses = [Model.of_counts(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES), base * rng.gamma(1.0, size=(STATES, CLASSES)) / STATES)
+               for _ in range(GUESSES)]
+    _, model = max((improve(guess, 5) for guess in guesses), key=lambda found: found[0])
+    _, model = improve(model, 10)
+    likelihood, gain = -np.inf, np.inf
+    while gain > SETTLED:
+        model, reached = _baum_welch(stored, model)
+        likelihood, gain = reached, (reached - likelihood) / max(1, vocabulary.tokens)
     return model
 
 
-def _segments(first: np.ndarray) -> np.ndarray:
-    """Bounds with cuts added, so that no part is longer than SEGMENT."""
-    parts = -(-np.diff(first) // SEGMENT)
-    offset = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    return np.append(np.repeat(first[:-1], parts) + offset * SEGMENT, first[-1])
+def _stored_sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all texts of a stored column, and the bounds of the texts."""
+    data, offsets = text_buffers(column)
+    return data.view(np.int16), offsets // 2
 
 
-def _baum_welch(texts: DataFrame, vocabulary: Vocabulary, model: Model) -> Model:
-    """One round: expected counts of every partition, summed by Spark."""
+def _baum_welch(stored: DataFrame, model: Model) -> tuple[Model, float]:
+    """One round: expected counts of every partition, summed by Spark, and the log10 likelihood of all texts before it."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((STATES, 1 + STATES + CLASSES))
+        total, likelihood = np.zeros((STATES, 1 + STATES + CLASSES)), 0.0
         for batch in batches:
-            for _, _, words in chunks(batch.column("text"), lower=True):
-                classes, first, _ = _sequences(words, vocabulary)
-                start, move, emit = model.expect(classes, _segments(first))
-                total += np.concatenate([start[:, None], move, emit], 1)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total.ravel()[at])], ["cell", "n"])
+            counts, log = model.expect(*_stored_sequences(batch.column("classes")))
+            total, likelihood = total + counts, likelihood + log
+        cells = np.append(total, likelihood)
+        at = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(cells[at])], ["cell", "n"])
 
-    sums = texts.select("text").mapInArrow(expect, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(STATES * (1 + STATES + CLASSES))
-    total[sums.column("cell").to_numpy()] = sums.column("n").to_numpy()
-    total = total.reshape(STATES, -1)
-    return Model.of_counts(total[:, 0], total[:, 1 : 1 + STATES], total[:, 1 + STATES :])
+    sums = stored.select("classes").mapInArrow(expect, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = np.zeros(STATES * (1 + STATES + CLASSES) + 1)
+    cells[sums.column("cell").to_numpy()] = sums.column("n").to_numpy()
+    return Model.of_totals(cells[:-1].reshape(STATES, -1)), float(cells[-1])
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -245,7 +322,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
                         F.coalesce(training, F.lit(False)).alias("training"))
-    learned = texts.where("training").select("text")
+    learned = texts.where("training").select("text", F.xxhash64("id", "text").alias("draw"))
     vocabulary, table = read_vocabulary(learned)
     model = fit(learned, vocabulary)
     end_log = np.log10(vocabulary.ends + 1)
