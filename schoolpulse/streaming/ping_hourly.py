@@ -15,7 +15,8 @@ school lookup.  The stateful part is plain Structured Streaming:
 
 The query runs in update mode into an idempotent sink: each micro-batch
 upserts the full current values of the windows it changed, keyed by
-(school, device, window), into a Parquet table partitioned by window date.
+(school, device, window), into a Parquet table partitioned by month: late
+pings reach two months at most, and years of pings stay a few dozen folders.
 Replaying a micro-batch after a failure rewrites the same values.  The hourly
 report is the roll-up of that table to local hours.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from schoolpulse.functions import timefns
 from schoolpulse.plans.pings import PINGS_PER_HOUR
+from schoolpulse.session import keep_state_on_disk
 from schoolpulse.sources import schemas, sinks
 from schoolpulse.sources.tables import one_table
 
@@ -45,6 +47,7 @@ def read_ping_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     for files that hold consecutive times: in a table whose parts each span the
     whole period, rows of a later part would fall behind the watermark.
     """
+    keep_state_on_disk(spark)
     reader = spark.readStream.schema(schemas.PINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -68,11 +71,17 @@ def slice_counts(pings: DataFrame, lookup: DataFrame, lateness: str = DEFAULT_LA
 
 def _upsert_slices(table_path: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.withColumn("slice_date", F.to_date("slice_start"))
+        rows = batch.withColumn("slice_month", F.date_format("slice_start", "yyyy-MM"))
+        if not sinks.table_exists(batch.sparkSession, table_path):
+            sinks.overwrite_partitions(rows, table_path, ["slice_month"])
+            return
+        # A merge reads its new rows twice, and each reading would update the state again.
+        rows = sinks.cut_lineage(rows)
         # The update output holds the full current value of each changed
         # window, so the newest row per key simply replaces the stored one.
-        sinks.upsert_by_key(rows, table_path, SLICE_KEYS, ["slice_date"],
-                            prefer=[F.col("n"), F.col("latency_n")])
+        if not rows.isEmpty():  # the last batch only drops old state
+            sinks.upsert_by_key(rows, table_path, SLICE_KEYS, ["slice_month"],
+                                prefer=[F.col("n"), F.col("latency_n")])
     return handle
 
 
