@@ -76,7 +76,8 @@ def _close_by(places: DataFrame) -> DataFrame:
         around = around.withColumn(f"_{axis}", F.explode(steps))
     near = F.struct(*[(F.col("cell")[axis] + F.col(f"_{axis}")).alias(axis) for axis in "xyz"])
     others = places.select(F.struct("lat", "lon").alias("there"), "schools", F.col("cell").alias("near"))
-    return (around.select("lat", "lon", near.alias("near")).join(others, "near").withColumn("km", _km("there")).groupBy("lat", "lon")
+    # Both sides grow with the schools, so neither is sent whole to every task.
+    return (around.select("lat", "lon", near.alias("near")).join(others.hint("merge"), "near").withColumn("km", _km("there")).groupBy("lat", "lon")
             .agg(*[F.sum(F.when(F.col("km") <= r, F.col("schools")).otherwise(0)).alias(f"within_{r}") for r in RADII]))
 
 
@@ -86,8 +87,11 @@ def _nearest(places: DataFrame, connected: DataFrame) -> DataFrame:
     The search starts with one cube around everything and goes on to smaller
     ones. For each cube with places it keeps the cubes that may hold the nearest
     connected school: those not surely farther than another one that has some.
+    How far that is at most is known from the step before, so most pairs of
+    smaller cubes go before they are compared.
     """
-    pairs = connected.select(_around("other", DEPTH).alias("cell"), _around("other", DEPTH).alias("other")).distinct()
+    pairs = (connected.select(_around("other", DEPTH).alias("cell"), _around("other", DEPTH).alias("other")).distinct()
+             .withColumn("reach", F.lit(None).cast("double")))
     for halvings in range(DEPTH - FINER, -1, -FINER):
         mine = places.select(_around("cell", halvings + FINER).alias("cell"), _around("cell", halvings).alias("near")).distinct()
         theirs = (connected.groupBy(_around("other", halvings + FINER).alias("other"), _around("other", halvings).alias("far"))
@@ -96,9 +100,11 @@ def _nearest(places: DataFrame, connected: DataFrame) -> DataFrame:
         # The only connected school of a cube may be the one that searches.
         sure = F.min(F.when((F.col("near") != F.col("far")) | (F.col("schools") > 1), F.col("gap"))).over(Window.partitionBy("near"))
         # Two points lie up to a diagonal nearer or farther than the middles of their cubes.
-        pairs = (pairs.join(mine, "cell").join(theirs, "other").withColumn("gap", gap).withColumn("sure", sure)
-                 .where(F.col("sure").isNull() | (F.col("gap") <= F.col("sure") + 2 * 3**0.5 + 0.01))
-                 .select(F.col("near").alias("cell"), F.col("far").alias("other")))
+        diagonal = 3**0.5
+        pairs = (pairs.join(mine, "cell").join(theirs, "other").withColumn("gap", gap)
+                 .where(F.col("reach").isNull() | (F.col("gap") <= F.col("reach") + diagonal + 0.01)).withColumn("sure", sure)
+                 .where(F.col("sure").isNull() | (F.col("gap") <= F.col("sure") + 2 * diagonal + 0.01))
+                 .select(F.col("near").alias("cell"), F.col("far").alias("other"), ((F.col("sure") + diagonal) * 2**FINER).alias("reach")))
     # Rounded to a micrometre, so that equal distances are equal whatever way they were computed.
     order = F.struct(F.round("km", 9), "id")
     met = places.join(pairs, "cell").join(connected, "other").select("lat", "lon", "id", _km("there").alias("km")).withColumn("order", order)

@@ -73,3 +73,11 @@ def test_shifts_equal_a_trial_of_all_splits(spark):
         speeds = schools[s]
         least, at = min((apart(speeds[:n]) + apart(speeds[n:]), n) for n in range(5, len(speeds) - 4))
         assert row.days_before == at and row.share_explained == pytest.approx(1 - least / apart(speeds))
+
+
+def test_no_task_holds_all_places_to_count_those_close_by(spark, capsys):
+    places = spark.range(3).selectExpr("id / 100 lat", "0D lon", "1L schools").withColumn("cell", proximity._cell())
+    near = proximity._close_by(places)
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(tuple(r)[2:] for r in near.collect()) == [(1, 2, 3), (1, 2, 3), (1, 3, 3)]
